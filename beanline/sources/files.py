@@ -20,7 +20,7 @@ ROAST_SCHEMA = T.StructType([
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line in column ``value``, exactly as written (blank lines included)."""
-    return spark.read.schema("value STRING").text(path)
+    return spark.read.schema("value STRING").option("recursiveFileLookup", True).text(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -33,12 +33,13 @@ def read_csv_strings(spark: SparkSession, path: str, names: Sequence[str]) -> Da
     return (spark.read.schema(schema)
             .option("header", False).option("sep", ",").option("quote", "\u0000").option("escape", "\u0000")
             .option("nullValue", "\u0000").option("emptyValue", "").option("mode", "PERMISSIVE")
-            .csv(path))
+            .option("recursiveFileLookup", True).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV with column types inferred from the data (for exploration only)."""
-    return spark.read.option("header", False).option("inferSchema", True).csv(path)
+    return (spark.read.option("header", False).option("inferSchema", True)
+            .option("recursiveFileLookup", True).csv(path))
 
 
 def read_roast_typed(spark: SparkSession, path: str, schema: T.StructType = ROAST_SCHEMA) -> DataFrame:

@@ -31,12 +31,12 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 
