@@ -39,15 +39,18 @@ ORDER_SCHEMA = T.StructType([
 
 DEFAULT_TOPIC = "orders.store.v1"
 
-_message_class = None
-
-
 def order_message_class():
-    """The order message class, built once per process from its field list."""
-    global _message_class
-    if _message_class is None:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    """The order message class, registered once per process in the default descriptor pool.
 
+    Nothing is cached in this module, so the functions that run in tasks carry
+    no codec objects with them; each worker builds the class on first use.
+    """
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+    pool = descriptor_pool.Default()
+    try:
+        desc = pool.FindMessageTypeByName("beanline.Order")
+    except KeyError:
         kinds = {
             "uint64": descriptor_pb2.FieldDescriptorProto.TYPE_UINT64,
             "uint32": descriptor_pb2.FieldDescriptorProto.TYPE_UINT32,
@@ -59,10 +62,9 @@ def order_message_class():
         for number, name, kind in ORDER_FIELDS:
             msg.field.add(name=name, number=number, type=kinds[kind],
                           label=descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL)
-        pool = descriptor_pool.DescriptorPool()
         pool.Add(proto)
-        _message_class = message_factory.GetMessageClass(pool.FindMessageTypeByName("beanline.Order"))
-    return _message_class
+        desc = pool.FindMessageTypeByName("beanline.Order")
+    return message_factory.GetMessageClass(desc)
 
 
 def _to_signed64(v: int) -> int:
@@ -73,11 +75,11 @@ def _to_signed32(v: int) -> int:
     return v - (1 << 32) if v >= (1 << 31) else v
 
 
-def decode_value(value: bytes | None):
+def decode_value(value: bytes | None, message_class=None):
     """Decode one message. Returns (fields tuple, None) or (None, error text)."""
     if value is None:
         return None, "null value"
-    msg = order_message_class()()
+    msg = (message_class or order_message_class())()
     try:
         msg.ParseFromString(value)
     except Exception as exc:  # the codec raises DecodeError and friends on bad bytes
@@ -107,11 +109,12 @@ def decode_frames(frames: DataFrame, value_col: str = "value", keep: tuple[str,
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cls = order_message_class()
         for batch in batches:
             values = batch.column("__value").to_pylist()
             cols: list[list] = [[] for _ in range(7)]
             for v in values:
-                fields, err = decode_value(v)
+                fields, err = decode_value(v, cls)
                 if fields is None:
                     for c in cols[:6]:
                         c.append(None)
@@ -140,9 +143,9 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported pass-through column type {dt}")
 
 
-def encode_value(timestamp, order_id, store_id, customer_id, num_items, price) -> bytes:
+def encode_value(timestamp, order_id, store_id, customer_id, num_items, price, message_class=None) -> bytes:
     """Encode one order; null, 0 and empty fields are left out of the bytes."""
-    msg = order_message_class()()
+    msg = (message_class or order_message_class())()
     if timestamp:
         msg.timestamp = timestamp % (1 << 64)
     if order_id:
@@ -176,10 +179,11 @@ def encode_orders(orders: DataFrame, topic: str = DEFAULT_TOPIC, key_col: str =
                            pa.field("topic", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cls = order_message_class()
         for batch in batches:
             keys = batch.column("__key").to_pylist()
             cols = [batch.column(name).to_pylist() for _, name, _ in ORDER_FIELDS]
-            values = [encode_value(*row) for row in zip(*cols)]
+            values = [encode_value(*row, message_class=cls) for row in zip(*cols)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([None if k is None else k.encode("utf-8") for k in keys], type=pa.binary()),
                 pa.array(values, type=pa.binary()),

@@ -43,14 +43,14 @@ def store_occupancy_full(spark: SparkSession, folder: str) -> DataFrame:
     return _pair(spark, folder, "full")
 
 
-_PAIR_SQL = """
+_PAIR_TEMPLATE = """
 SELECT coalesce(s.store_id, o.store_id) AS store_id, s.name, s.capacity, o.reading_id, o.read_at, o.occupants
 FROM stores s {how} JOIN occupancy o ON s.store_id = o.store_id
 """
-STORE_OCCUPANCY_INNER_SQL = _PAIR_SQL.format(how="INNER")
-STORE_OCCUPANCY_LEFT_SQL = _PAIR_SQL.format(how="LEFT")
-STORE_OCCUPANCY_RIGHT_SQL = _PAIR_SQL.format(how="RIGHT")
-STORE_OCCUPANCY_FULL_SQL = _PAIR_SQL.format(how="FULL")
+STORE_OCCUPANCY_INNER_SQL = _PAIR_TEMPLATE.format(how="INNER")
+STORE_OCCUPANCY_LEFT_SQL = _PAIR_TEMPLATE.format(how="LEFT")
+STORE_OCCUPANCY_RIGHT_SQL = _PAIR_TEMPLATE.format(how="RIGHT")
+STORE_OCCUPANCY_FULL_SQL = _PAIR_TEMPLATE.format(how="FULL")
 
 
 def boutique_stores_semi(spark: SparkSession, folder: str, max_capacity: int = 20) -> DataFrame:
