@@ -43,7 +43,7 @@ FROM coffee_orders GROUP BY ALL
 """
 
 
-def store_order_summary(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def store_order_summary(spark: SparkSession, folder: str, accuracy: int = 1_000) -> DataFrame:
     """Per store: order count and item statistics with approximate quartiles, p99 and IQR."""
     return reports.item_summary(orders(spark, folder), ["store_id"], "num_items", accuracy)
 
