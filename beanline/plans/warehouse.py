@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beanline.functions import time
 from beanline.plans.accounts import repaired_accounts
 from beanline.sources import catalog
-from beanline.sources.tables import BRONZE_TABLES, COMMON_TABLES, read_table
+from beanline.sources.tables import BRONZE_TABLES, COMMON_TABLES, read_table, table_path
 from beanline.session import use_utc, work_dir
 
 LAYERS = {
@@ -35,11 +35,15 @@ def ensure_database(spark: SparkSession, name: str, comment: str | None = None)
                             {"layer": name, "team": "data-platform"})
 
 
+SOURCE_PROPERTY = "source_path"
+
+
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Create the common, bronze and silver databases and register the raw datasets as managed tables.
 
-    Tables that already exist are left untouched, so the job can run again.
-    Returns one row per loaded table with its row count.
+    A table already registered from the same source is left untouched, so the
+    job can run again; a table registered from a different source folder is
+    replaced. Returns one row per loaded table with its row count.
     """
     use_utc(spark)
     for layer in LAYERS:
@@ -47,8 +51,13 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     placed = [("common", t) for t in COMMON_TABLES] + [("bronze", t) for t in BRONZE_TABLES]
     for db, table in placed:
         name = f"`{db}`.`{table}`"
-        if not spark.catalog.tableExists(f"{db}.{table}"):
-            catalog.save_table(read_table(spark, folder, table), name, mode="ignore")
+        source = table_path(folder, table)
+        if spark.catalog.tableExists(f"{db}.{table}"):
+            if catalog.table_properties(spark, name).get(SOURCE_PROPERTY) == source:
+                continue
+            catalog.drop_table(spark, name)
+        catalog.save_table(read_table(spark, folder, table), name, mode="ignore")
+        catalog.annotate_table(spark, name, {SOURCE_PROPERTY: source})
     counts = [catalog.row_count(spark, db, table) for db, table in placed]
     return reduce(DataFrame.unionByName, counts)
 
