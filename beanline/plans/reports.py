@@ -128,28 +128,31 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # Sequences -----------------------------------------------------------------------
 
-def _hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.hourly_sequence(orders(spark, folder).select("entry_id", "store_id", "ts_ms", "num_items"))
+def _hourly_base(spark: SparkSession, folder: str) -> DataFrame:
+    cols = orders(spark, folder).select("entry_id", "store_id", "ts_ms", "num_items")
+    return sequences.with_hour_keys(cols)
 
 
 def hourly_transaction_number(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's place by event time (ties by entry id) within its store, UTC date and hour."""
-    return _hourly(spark, folder).select("entry_id", "store_id", "date", "hour", F.col("txn_number").cast("int"))
+    return sequences.txn_number(_hourly_base(spark, folder)).select("entry_id", "store_id", "date", "hour",
+                                                                    "txn_number")
 
 
 def hourly_running_items(spark: SparkSession, folder: str) -> DataFrame:
     """Running item total within store, date and hour; rows with equal event time share one total."""
-    return _hourly(spark, folder).select("entry_id", "running_items")
+    out = sequences.running_sum(_hourly_base(spark, folder), F.col("num_items"), out="running_items")
+    return out.select("entry_id", "running_items")
 
 
 def sale_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Absolute change in items since the previous order of the same store, date and hour."""
-    return _hourly(spark, folder).select("entry_id", F.col("difference").cast("int"))
+    return sequences.item_differences(_hourly_base(spark, folder)).select("entry_id", F.col("difference").cast("int"))
 
 
 def running_avg_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Running mean of those differences, half-even to two places."""
-    return _hourly(spark, folder).select("entry_id", "avg_difference")
+    return sequences.running_mean_difference(_hourly_base(spark, folder)).select("entry_id", "avg_difference")
 
 
 _HOURLY_CTE = """
