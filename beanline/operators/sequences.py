@@ -125,8 +125,7 @@ def running_mean_difference(orders: DataFrame, keys: Sequence[str] = HOUR_KEYS,
              .withColumn("__lc", F.count("__inner").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     order = F.struct(F.col(millis), F.col(tie))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    inner_sum = F.abs(F.col(value) - F.lag(value, 1).over(w))
-    pairs = b.withColumn("__pair", inner_sum)
+    pairs = b.withColumn("__pair", inner)
     summary = pairs.groupBy(*keys, BUCKET).agg(
         F.min_by(F.col(value), order).alias("__first"), F.max_by(F.col(value), order).alias("__last"),
         F.sum("__pair").alias("__ps"), F.count("__pair").alias("__pc"))
