@@ -271,7 +271,6 @@ def order_label_catalog_function(spark: SparkSession, folder: str, database: str
     view = "orders_for_catalog_labels"
     orders(other, folder).select("entry_id", "customer_id", "price").createOrReplaceTempView(view)
     result = other.sql(f"SELECT entry_id, customer_id, price, {qualified}(customer_id, price) AS label FROM {view}")
-    result = result.checkpoint(eager=True)
     spark.sql(f"DROP FUNCTION IF EXISTS {qualified}")
     if spark.catalog.functionExists(qualified) or spark.newSession().catalog.functionExists(qualified):
         raise RuntimeError(f"catalog function {qualified} survived its drop")
