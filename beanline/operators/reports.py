@@ -72,16 +72,19 @@ def grouped_levels(df: DataFrame, dims: Sequence[str], how: str = "rollup",
 
 def category_pivot(lines: DataFrame, key: str = "order_id", category: str = "category",
                    price: str = "price", categories: Sequence[str] = ("beverage", "food")) -> DataFrame:
-    """Per key and category: total price (exact, half-up to one place) and the line count."""
+    """Per key and category: total price (exact, half-up to one place) and the line count.
+
+    A pivot over known category values written as conditional aggregates, so
+    the lines are shuffled once, by key (``pivot`` would aggregate by key and
+    category first and shuffle twice).
+    """
     exact = F.col(price).cast("decimal(18,2)")
-    piv = (lines.withColumn("__amount", exact)
-           .groupBy(key).pivot(category, list(categories))
-           .agg(F.sum("__amount").alias("total"), F.count(F.lit(1)).alias("items")))
-    cols = [F.col(key)]
+    aggs = []
     for c in categories:
-        cols.append(F.round(F.col(f"{c}_total"), 1).cast("decimal(18,1)").alias(f"{c}_category_total"))
-        cols.append(F.coalesce(F.col(f"{c}_items"), F.lit(0)).cast("bigint").alias(f"{c}_items"))
-    return piv.select(*cols)
+        hit = F.col(category) == F.lit(c)
+        aggs.append(F.round(F.sum(F.when(hit, exact)), 1).cast("decimal(18,1)").alias(f"{c}_category_total"))
+        aggs.append(F.count_if(hit).cast("bigint").alias(f"{c}_items"))
+    return lines.groupBy(key).agg(*aggs)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
