@@ -42,6 +42,35 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("recursiveFileLookup", True).csv(path))
 
 
+def frozen_schema(ddl: str) -> T.StructType:
+    """A schema frozen as a DDL string (``"name STRING COMMENT '...', roast DOUBLE"``)."""
+    return T.StructType.fromDDL(ddl)
+
+
+def schema_ddl(schema: T.StructType) -> str:
+    """The DDL string of a schema, column comments included, to store next to a dataset."""
+    parts = []
+    for f in schema.fields:
+        part = f"`{f.name}` {f.dataType.simpleString().upper()}"
+        if not f.nullable:
+            part += " NOT NULL"
+        comment = f.metadata.get("comment")
+        if comment:
+            part += " COMMENT '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        parts.append(part)
+    return ", ".join(parts)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False) -> DataFrame:
+    """Headerless CSV read with a declared schema (a StructType or a DDL string); never inferred.
+
+    Fields that do not convert to their column's type become null.
+    """
+    struct = frozen_schema(schema) if isinstance(schema, str) else schema
+    return (spark.read.schema(struct).option("header", header).option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True).csv(path))
+
+
 def read_roast_typed(spark: SparkSession, path: str, schema: T.StructType = ROAST_SCHEMA) -> DataFrame:
     """``name, roast`` text files read with the frozen schema (never inferred).
 

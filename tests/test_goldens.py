@@ -160,3 +160,18 @@ def test_describe_and_schema_conform(spark):
     with pytest.raises(ValueError, match="order_id"):
         conform_schema(df, ORDER_TARGET_SCHEMA)
     assert isinstance(ORDER_TARGET_SCHEMA, T.StructType)
+
+
+def test_frozen_schema_csv_reader(spark, tmp_path):
+    from beanline.sources import files
+
+    # Five roast lines made up for the test, with a space after each comma.
+    (tmp_path / "roasts.txt").write_text("a, 10\nb, 10\nc, 10\nd, 4\ne, 5\n")
+    ddl = files.schema_ddl(files.ROAST_SCHEMA)
+    assert "COMMENT" in ddl
+    schema = files.frozen_schema(ddl)
+    assert schema["roast"].metadata.get("comment") == files.ROAST_SCHEMA["roast"].metadata["comment"]
+    df = files.read_csv_typed(spark, str(tmp_path), schema)
+    assert df.agg(F.avg("roast")).first()[0] == pytest.approx(7.8)
+    typed = files.read_roast_typed(spark, str(tmp_path))
+    assert typed.schema["roast"].metadata.get("comment") and typed.agg(F.avg("roast")).first()[0] == pytest.approx(7.8)
