@@ -89,16 +89,24 @@ ORDER_PROPERTIES = {"team": "data-platform", "source": "order stream", "quality"
 
 
 def table_documentation(spark: SparkSession, folder: str, properties: Mapping[str, str] = ORDER_PROPERTIES,
-                        column_comments: Mapping[str, str] = ORDER_COLUMN_COMMENTS) -> DataFrame:
-    """Document the order table with properties and column comments, then describe its columns."""
-    warehouse_bootstrap(spark, folder)
-    name = "bronze.coffee_orders"
-    catalog.annotate_table(spark, name, properties, column_comments)
-    props = catalog.table_properties(spark, name)
+                        column_comments: Mapping[str, str] = ORDER_COLUMN_COMMENTS,
+                        table: str = "ops.coffee_orders") -> DataFrame:
+    """Publish the order table, document it with properties and column comments, and describe its columns.
+
+    The published copy lives in the operational database so documenting it does
+    not change the raw tables other jobs describe. Repeating the job changes
+    nothing.
+    """
+    use_utc(spark)
+    ensure_database(spark, table.split(".")[0])
+    if not spark.catalog.tableExists(table):
+        catalog.save_table(read_table(spark, folder, "coffee_orders"), table, mode="ignore")
+    catalog.annotate_table(spark, table, properties, column_comments)
+    props = catalog.table_properties(spark, table)
     missing = {k: v for k, v in properties.items() if props.get(k) != v}
     if missing:
         raise RuntimeError(f"table properties not set: {missing}")
-    return catalog.describe_columns(spark, name)
+    return catalog.describe_columns(spark, table)
 
 
 def table_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
