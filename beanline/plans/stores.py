@@ -19,6 +19,11 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "occupancy").select("store_id", "reading_id", "read_at", "occupants")
 
 
+def _reading_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct store ids of the readings: aggregated (map-side first) before any semi or anti join."""
+    return _readings(spark, folder).select("store_id").distinct()
+
+
 def _pair(spark: SparkSession, folder: str, how: str) -> DataFrame:
     return _stores(spark, folder).join(_readings(spark, folder), "store_id", how).select(*PAIR_COLUMNS)
 
@@ -39,8 +44,18 @@ def store_occupancy_right(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_occupancy_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmatched rows of both sides kept; the key comes from whichever side is present."""
-    return _pair(spark, folder, "full")
+    """Unmatched rows of both sides kept; the key comes from whichever side is present.
+
+    Written as every reading with its store (outer on the readings side) plus
+    the stores without readings. Both parts split a store with a huge share of
+    readings across tasks, which a single full outer join cannot do.
+    """
+    readings = _readings(spark, folder)
+    with_store = readings.join(_stores(spark, folder), "store_id", "left").select(*PAIR_COLUMNS)
+    lonely = stores_without_readings(spark, folder).select(
+        "store_id", "name", "capacity", F.lit(None).cast("bigint").alias("reading_id"),
+        F.lit(None).cast("timestamp").alias("read_at"), F.lit(None).cast("int").alias("occupants"))
+    return with_store.unionByName(lonely)
 
 
 _PAIR_TEMPLATE = """
@@ -56,7 +71,7 @@ STORE_OCCUPANCY_FULL_SQL = _PAIR_TEMPLATE.format(how="FULL")
 def boutique_stores_semi(spark: SparkSession, folder: str, max_capacity: int = 20) -> DataFrame:
     """Small stores (capacity below 20) with at least one reading, each once."""
     small = _stores(spark, folder).where(F.col("capacity") < max_capacity)
-    return small.join(_readings(spark, folder).select("store_id"), "store_id", "left_semi")
+    return small.join(_reading_stores(spark, folder), "store_id", "left_semi")
 
 
 BOUTIQUE_STORES_SEMI_SQL = """
@@ -67,7 +82,7 @@ WHERE capacity < 20 AND store_id IN (SELECT store_id FROM occupancy)
 
 def stores_without_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stores that appear in no reading."""
-    return _stores(spark, folder).join(_readings(spark, folder).select("store_id"), "store_id", "left_anti")
+    return _stores(spark, folder).join(_reading_stores(spark, folder), "store_id", "left_anti")
 
 
 STORES_WITHOUT_READINGS_SQL = """
@@ -83,7 +98,7 @@ def crowded_stores_in(spark: SparkSession, folder: str, min_occupants: int = 40)
     _readings(spark, folder).createOrReplaceTempView(view_o)
     return spark.sql(
         f"SELECT store_id, name, capacity FROM {view_s} "
-        f"WHERE store_id IN (SELECT store_id FROM {view_o} WHERE occupants > {int(min_occupants)})")
+        f"WHERE store_id IN (SELECT DISTINCT store_id FROM {view_o} WHERE occupants > {int(min_occupants)})")
 
 
 CROWDED_STORES_IN_SQL = """
