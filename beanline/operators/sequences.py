@@ -6,7 +6,7 @@ entry id so every row has one place.
 
 A store may take a large share of all orders, so one (store, date, hour)
 partition can be far larger than the rest. Each sequence is therefore computed
-in time sub-buckets of its partition (minutes of an hour, quarter hours of
+in time sub-buckets of its partition (minutes of an hour, hours of
 a day): every sub-bucket is numbered or summed on its own, and a table with one
 row per sub-bucket carries the counts, sums and last values of the earlier
 sub-buckets of the same partition. No task has to hold a whole partition.
@@ -156,7 +156,7 @@ def hourly_sequence(orders: DataFrame, millis: str = "ts_ms", tie: str = "entry_
     return running_mean_difference(out, HOUR_KEYS, millis, tie)
 
 
-def cumulative_revenue(orders: DataFrame, millis: str = "ts_ms", bucket_ms: int = 15 * MINUTE_MS) -> DataFrame:
+def cumulative_revenue(orders: DataFrame, millis: str = "ts_ms", bucket_ms: int = 60 * MINUTE_MS) -> DataFrame:
     """Running revenue per store and UTC day in event-time order; equal times share one total."""
     base = with_day_keys(orders, millis)
     out = running_sum(base, cents("price"), DAY_KEYS, millis, bucket_ms, out="__rev")
