@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from beanline.session import checkpoint_root
 
 
+def range_partitioned(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:
+    """Range-partition on ``order``; with no count, adaptive execution sizes (merges) the ranges."""
+    return df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+
+
 def global_position(df: DataFrame, order: Sequence[Column], out: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add the 1-based place of each row in a total ``order`` over the whole table.
@@ -19,11 +24,10 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     table with one row per partition. No step sees the whole table in one task.
     ``order`` must be total (end with a unique column).
     """
-    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     pid, idx = "__pid", "__idx"
     # Checkpointed so that the counts and the rows see one fixed partitioning.
     checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (range_partitioned(df, order, partitions).sortWithinPartitions(*order)
               .checkpoint(eager=True)
               .withColumn(pid, F.spark_partition_id())
               .withColumn(idx, F.monotonically_increasing_id() - F.shiftleft(F.col(pid).cast("bigint"), 33)))
