@@ -99,9 +99,9 @@ def test_sliding_windows_offset_shifts_starts(spark, sf_dir):
     assert total == 3 * reports.counted_orders(spark, sf_dir).count()
 
 
-def test_update_mode_gives_the_batch_table(spark, sf_dir):
+def test_complete_mode_gives_the_batch_table(spark, sf_dir):
     batch = reports.store_revenue_windows_batch(spark, sf_dir)
-    upd = streams.store_revenue_complete_mode(spark, sf_dir, mode="update")
+    upd = streams.store_revenue_complete_mode(spark, sf_dir, mode="complete")
     assert upd.count() == batch.count()
     assert upd.select(*batch.columns).exceptAll(batch).count() == 0
 
