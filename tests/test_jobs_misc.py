@@ -163,3 +163,29 @@ def test_silver_job_checks_its_table_names(spark, sf_dir):
     assert not spark.catalog.tableExists("silver.x")
     first = ratings.ratings_bronze_to_silver(spark, sf_dir).count()
     assert ratings.ratings_bronze_to_silver(spark, sf_dir).count() == first
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sequence_windows_are_split_by_sub_bucket(spark, sf_dir):
+    for job in (reports.hourly_transaction_number, reports.running_avg_difference, reports.cumulative_daily_revenue):
+        plan = _plan(job(spark, sf_dir))
+        windows = [line for line in plan.splitlines() if "windowspecdefinition(store_id" in line]
+        assert windows and all("__bucket" in w for w in windows), job.__name__
+
+
+def test_orders_are_aggregated_before_meeting_customers(spark, sf_dir):
+    plan = _plan(reports.customer_order_totals(spark, sf_dir))
+    join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    agg_at = [i for i, line in enumerate(plan.splitlines()) if "HashAggregate(keys=[customer_id" in line]
+    assert agg_at and min(agg_at) > join_at  # the aggregate sits below (after, in text) the join
+
+
+def test_semi_and_anti_joins_meet_distinct_store_ids(spark, sf_dir):
+    from beanline.plans import stores
+
+    for job in (stores.boutique_stores_semi, stores.stores_without_readings):
+        plan = _plan(job(spark, sf_dir))
+        assert "HashAggregate(keys=[store_id" in plan, job.__name__
