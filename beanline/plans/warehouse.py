@@ -154,22 +154,30 @@ def account_duplicate_repair(spark: SparkSession, folder: str, table: str = "ops
     nothing.
     """
     ensure_database(spark, table.split(".")[0])
-    catalog.drop_table(spark, table)
-    catalog.save_table(read_table(spark, folder, "customer_accounts"), table, mode="errorifexists")
+    if not spark.catalog.tableExists(f"{table}_repair_stage"):
+        catalog.drop_table(spark, table)
+        catalog.save_table(read_table(spark, folder, "customer_accounts"), table, mode="errorifexists")
     return repair_duplicates(spark, table)
 
 
 def repair_duplicates(spark: SparkSession, table: str) -> DataFrame:
-    """Deduplicate a catalog table of accounts through a durable staging table."""
+    """Deduplicate a catalog table of accounts through a durable staging table.
+
+    A stage left by an earlier run that did not finish holds the repaired rows
+    already, so the run resumes from it instead of recomputing from a target
+    that may have been partly replaced.
+    """
     db = table.split(".")[0] if "." in table else spark.catalog.currentDatabase()
     stage = f"{db}.{table.split('.')[-1]}_repair_stage"
-    catalog.drop_table(spark, stage)
-    before = spark.table(table)
-    catalog.save_table(repaired_accounts(before), stage, mode="errorifexists")
+    if not spark.catalog.tableExists(stage):
+        before = spark.table(table)
+        catalog.save_table(repaired_accounts(before), stage, mode="errorifexists")
+        staged = spark.table(stage)
+        lost = before.select("account_id").distinct().join(staged.select("account_id"), "account_id", "left_anti")
+        if lost.limit(1).count():
+            catalog.drop_table(spark, stage)
+            raise RuntimeError("staged repair lost account ids; target left unchanged")
     staged = spark.table(stage)
-    lost = before.select("account_id").distinct().join(staged.select("account_id"), "account_id", "left_anti")
-    if lost.limit(1).count():
-        raise RuntimeError("staged repair lost account ids; target left unchanged")
     staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     catalog.drop_table(spark, stage)

@@ -81,8 +81,10 @@ def repair_remote_duplicates(spark: SparkSession, url: str, table: str, stage_ta
     replaced from the stage (truncate keeps the remote definition), and the
     stage is dropped only after that succeeded.
     """
-    source = scan_jdbc(spark, url, table, properties)
-    dedupe(source).write.mode("errorifexists").saveAsTable(stage_table)
+    if not spark.catalog.tableExists(stage_table):
+        source = scan_jdbc(spark, url, table, properties)
+        dedupe(source).write.mode("errorifexists").saveAsTable(stage_table)
+    # A stage left by an unfinished run already holds the repaired rows.
     replace_jdbc(spark.table(stage_table), url, table, properties)
     spark.sql(f"DROP TABLE IF EXISTS {stage_table}")
     return scan_jdbc(spark, url, table, properties)

@@ -189,3 +189,18 @@ def test_semi_and_anti_joins_meet_distinct_store_ids(spark, sf_dir):
     for job in (stores.boutique_stores_semi, stores.stores_without_readings):
         plan = _plan(job(spark, sf_dir))
         assert "HashAggregate(keys=[store_id" in plan, job.__name__
+
+
+def test_account_repair_resumes_from_a_left_over_stage(spark, sf_dir):
+    from beanline.plans.accounts import repaired_accounts
+    from beanline.sources import catalog
+    from beanline.sources.tables import read_table
+
+    first = sorted(warehouse.account_duplicate_repair(spark, sf_dir).collect())
+    # Simulate a run that staged its rows and then lost the target's rows mid-replace.
+    source = read_table(spark, sf_dir, "customer_accounts")
+    catalog.save_table(repaired_accounts(source), "ops.customer_accounts_repair_stage", mode="errorifexists")
+    spark.sql("TRUNCATE TABLE ops.customer_accounts")
+    again = warehouse.repair_duplicates(spark, "ops.customer_accounts")
+    assert sorted(again.collect()) == first
+    assert not spark.catalog.tableExists("ops.customer_accounts_repair_stage")
