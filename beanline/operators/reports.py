@@ -101,11 +101,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.03) -> DataFrame:
     """Per column: nulls, approximate distinct count, numeric range (times as epoch seconds), text lengths.
 
     All statistics come from one aggregation over the table; the result is then
-    turned into one row per column.
+    turned into one row per column. Distinct counts are HyperLogLog++ sketches
+    with a 3% relative standard error: finer sketches multiply the aggregation
+    buffer (thousands of registers per column) for little gain.
     """
     columns = list(columns or df.columns)
     aggs: list[Column] = []
