@@ -27,7 +27,7 @@ def _varint(data: bytes, i: int) -> tuple[int, int]:
             raise ValueError("varint too long")
 
 
-def reference_decode(data: bytes):
+def independent_decode(data: bytes):
     """A small wire-format reader written for the test, independent of the codec under test."""
     out = {"timestamp": 0, "order_id": "", "store_id": "", "customer_id": "", "num_items": 0, "price": 0.0}
     names = {1: "timestamp", 2: "order_id", 3: "store_id", 4: "customer_id", 5: "num_items", 6: "price"}
@@ -82,7 +82,7 @@ def test_known_bytes_decode():
     fields, err = decode_value(msg)
     assert err is None
     assert fields == (1625766472513, "ord126", "st1", "ca183", 6, 48.0)
-    assert reference_decode(msg)["order_id"] == "ord126"
+    assert independent_decode(msg)["order_id"] == "ord126"
 
 
 def test_defaults_are_left_out_of_the_bytes():
@@ -110,7 +110,7 @@ def test_malformed_payloads_are_rejected(payload):
     fields, err = decode_value(payload)
     assert fields is None and err
     with pytest.raises(Exception):
-        reference_decode(payload)
+        independent_decode(payload)
 
 
 def test_unknown_fields_skipped_and_last_value_wins():
@@ -119,15 +119,15 @@ def test_unknown_fields_skipped_and_last_value_wins():
     fields, err = decode_value(msg)
     assert err is None
     assert fields[1] == "b" and fields[4] == 3
-    assert reference_decode(msg)["order_id"] == "b"
+    assert independent_decode(msg)["order_id"] == "b"
 
 
-def test_frames_decode_like_the_reference_reader(spark, sf_dir):
+def test_frames_decode_like_an_independent_reader(spark, sf_dir):
     rows = read_table(spark, sf_dir, "order_frames").select("kafka_partition", "kafka_offset", "value").collect()
     want = {}
     for r in rows:
         try:
-            want[(r.kafka_partition, r.kafka_offset)] = reference_decode(bytes(r.value)) if r.value is not None else None
+            want[(r.kafka_partition, r.kafka_offset)] = independent_decode(bytes(r.value)) if r.value is not None else None
         except (ValueError, UnicodeDecodeError):
             want[(r.kafka_partition, r.kafka_offset)] = None
     got = decode_frames(read_table(spark, sf_dir, "order_frames"), keep=("kafka_partition", "kafka_offset")).collect()
