@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from beanline.operators.arrival import prior_max
 from beanline.operators.dedupe import ARRIVAL_ORDER
-from beanline.streaming.revenue import ORDER_STREAM_SCHEMA, _ms
+from beanline.streaming.revenue import ORDER_STREAM_SCHEMA, duration_ms
 from beanline.streaming.sinks import apply_trigger, drain
 
 OUTPUT_COLUMNS = ("entry_id", "ts_ms", "order_id", "store_id", "num_items", "price")
@@ -55,7 +55,7 @@ def keep_within_watermark(rows: DataFrame, remembered: DataFrame, delay_ms: int)
 class DedupeWithinWatermarkJob:
     def __init__(self, base: str, delay: str = "5 minutes"):
         self.base = base.rstrip("/")
-        self.delay_ms = _ms(delay)
+        self.delay_ms = duration_ms(delay)
 
     def _path(self, kind: str, batch_id: int | None = None) -> str:
         return f"{self.base}/{kind}" + ("" if batch_id is None else f"/batch_id={batch_id}")

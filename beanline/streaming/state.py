@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beanline.functions.time import event_time
-from beanline.streaming.revenue import _ms
+from beanline.streaming.revenue import duration_ms
 
 OUTPUT_SCHEMA = ("store_id string, window_start timestamp, window_end timestamp, total_orders int, "
                  "total_items int, total_revenue float, average_num_items float")
@@ -58,7 +58,7 @@ def _fold(grace_ms: int):
 def stateful_window_totals(orders: DataFrame, duration: str = "5 minutes", delay: str = "5 minutes",
                            grace: str = "30 seconds") -> DataFrame:
     """Deduplicated orders folded per store and tumbling window; one row per window, after it closes."""
-    width = _ms(duration)
+    width = duration_ms(duration)
     stamped = (orders.withColumn("event_time", event_time("ts_ms"))
                .withWatermark("event_time", delay)
                .dropDuplicates(["order_id"]))
@@ -67,4 +67,4 @@ def stateful_window_totals(orders: DataFrame, duration: str = "5 minutes", delay
         (F.floor(F.col("ts_ms") / width) * width + width).cast("bigint").alias("window_end_ms"),
         "num_items", "price", "event_time")
     return keyed.groupBy("store_id", "window_start").applyInPandasWithState(
-        _fold(_ms(grace)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _fold(duration_ms(grace)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
