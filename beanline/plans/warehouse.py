@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Create the common, bronze and silver databases and register the raw datasets as managed tables.
 
     A table already registered from the same source is left untouched, so the
-    job can run again; a table registered from a different source folder is
+    job can run again, as is any table this job did not register; a copy it
+    registered from a different source folder (marked by a table property) is
     replaced. Returns one row per loaded table with its row count.
     """
     use_utc(spark)
@@ -53,9 +55,10 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
         name = f"`{db}`.`{table}`"
         source = table_path(folder, table)
         if spark.catalog.tableExists(f"{db}.{table}"):
-            if catalog.table_properties(spark, name).get(SOURCE_PROPERTY) == source:
-                continue
-            catalog.drop_table(spark, name)
+            registered_from = catalog.table_properties(spark, name).get(SOURCE_PROPERTY)
+            if registered_from is None or registered_from == source:
+                continue  # someone else's table, or already registered from this source
+            catalog.drop_table(spark, name)  # a copy this job registered from another source
         catalog.save_table(read_table(spark, folder, table), name, mode="ignore")
         catalog.annotate_table(spark, name, {SOURCE_PROPERTY: source})
     counts = [catalog.row_count(spark, db, table) for db, table in placed]
@@ -117,9 +120,8 @@ def table_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     ensure_database(spark, "ops")
-    name = "ops.stores_cached"
-    catalog.drop_table(spark, name)
-    catalog.save_table(read_table(spark, folder, "stores"), name, mode="overwrite")
+    name = f"ops.stores_cached_{uuid.uuid4().hex[:12]}"
+    catalog.save_table(read_table(spark, folder, "stores"), name, mode="errorifexists")
     spark.catalog.cacheTable(name)
     spark.table(name).count()
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
@@ -132,30 +134,32 @@ def table_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return fresh
 
 
-def orders_partitioned_table(spark: SparkSession, folder: str, name: str = "lake.orders_by_date") -> DataFrame:
-    """Copy the order table into a catalog table partitioned by the UTC event date.
+def orders_partitioned_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Copy the order table into a new catalog table partitioned by the UTC event date.
 
     Each scan task writes the dates it holds; no shuffle is needed and no single
-    task has to write a whole date.
+    task has to write a whole date. An existing table of the given name is an
+    error; without a name a new one is made.
     """
+    name = name or f"lake.orders_by_date_{uuid.uuid4().hex[:12]}"
     ensure_database(spark, name.split(".")[0])
     df = read_table(spark, folder, "coffee_orders").withColumn("date", time.event_date("ts_ms"))
-    catalog.save_table(df, name, mode="overwrite", partition_by=["date"])
+    catalog.save_table(df, name, mode="errorifexists", partition_by=["date"])
     return spark.table(name)
 
 
-def account_duplicate_repair(spark: SparkSession, folder: str, table: str = "ops.customer_accounts") -> DataFrame:
-    """Load the account table as an operational table and repair it in place.
+def account_duplicate_repair(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Repair an account table in place: one row per account id, the newest version.
 
-    One row per account id remains, the newest version. The repaired rows are
-    first written to a staging table, the target's rows are then replaced from
-    the stage (the table itself is kept, so its definition survives), and the
-    stage is dropped only after that succeeded. Running it again changes
-    nothing.
+    Without ``table`` the raw accounts are first loaded into a new operational
+    table. The repaired rows are written to a staging table before the target
+    is touched, the target's rows are then replaced from the stage (the table
+    itself is kept, so its definition survives), and the stage is dropped only
+    after that succeeded. Running it again changes nothing.
     """
-    ensure_database(spark, table.split(".")[0])
-    if not spark.catalog.tableExists(f"{table}_repair_stage"):
-        catalog.drop_table(spark, table)
+    if table is None:
+        table = f"ops.customer_accounts_{uuid.uuid4().hex[:12]}"
+        ensure_database(spark, "ops")
         catalog.save_table(read_table(spark, folder, "customer_accounts"), table, mode="errorifexists")
     return repair_duplicates(spark, table)
 

@@ -131,7 +131,8 @@ def test_cache_refresh_serves_only_open_stores(spark, sf_dir, duck):
     got = warehouse.table_cache_refresh(spark, sf_dir)
     want = duck_rows(duck, "SELECT store_id, name, capacity FROM stores WHERE open_now")
     assert_same_rows(spark_rows(got), want)
-    assert not spark.catalog.isCached("ops.stores_cached")
+    assert not any(spark.catalog.isCached(f"ops.{t.name}") for t in spark.catalog.listTables("ops")
+                   if t.name.startswith("stores_cached"))
 
 
 def test_partitioned_copy_reads_one_date(spark, sf_dir, duck):
@@ -144,12 +145,17 @@ def test_partitioned_copy_reads_one_date(spark, sf_dir, duck):
 
 
 def test_account_repair_is_idempotent_and_keeps_every_id(spark, sf_dir, duck):
-    first = warehouse.account_duplicate_repair(spark, sf_dir)
+    from beanline.sources import catalog
+    from beanline.sources.tables import read_table
+
+    catalog.save_table(read_table(spark, sf_dir, "customer_accounts"), "ops.accounts_twice", mode="errorifexists")
+    first = warehouse.account_duplicate_repair(spark, sf_dir, "ops.accounts_twice")
     ids = duck.execute("SELECT count(DISTINCT account_id) FROM customer_accounts").fetchone()[0]
     assert first.count() == ids == first.select("account_id").distinct().count()
-    again = warehouse.repair_duplicates(spark, "ops.customer_accounts")
-    assert sorted(again.collect()) == sorted(first.collect())
-    assert not spark.catalog.tableExists("ops.customer_accounts_repair_stage")
+    first_rows = sorted(first.collect())
+    again = warehouse.repair_duplicates(spark, "ops.accounts_twice")
+    assert sorted(again.collect()) == first_rows
+    assert not spark.catalog.tableExists("ops.accounts_twice_repair_stage")
 
 
 def test_silver_job_checks_its_table_names(spark, sf_dir):
@@ -196,11 +202,12 @@ def test_account_repair_resumes_from_a_left_over_stage(spark, sf_dir):
     from beanline.sources import catalog
     from beanline.sources.tables import read_table
 
-    first = sorted(warehouse.account_duplicate_repair(spark, sf_dir).collect())
-    # Simulate a run that staged its rows and then lost the target's rows mid-replace.
     source = read_table(spark, sf_dir, "customer_accounts")
-    catalog.save_table(repaired_accounts(source), "ops.customer_accounts_repair_stage", mode="errorifexists")
-    spark.sql("TRUNCATE TABLE ops.customer_accounts")
-    again = warehouse.repair_duplicates(spark, "ops.customer_accounts")
+    catalog.save_table(source, "ops.accounts_resumed", mode="errorifexists")
+    first = sorted(repaired_accounts(source).collect())
+    # Simulate a run that staged its rows and then lost the target's rows mid-replace.
+    catalog.save_table(repaired_accounts(source), "ops.accounts_resumed_repair_stage", mode="errorifexists")
+    spark.sql("TRUNCATE TABLE ops.accounts_resumed")
+    again = warehouse.repair_duplicates(spark, "ops.accounts_resumed")
     assert sorted(again.collect()) == first
-    assert not spark.catalog.tableExists("ops.customer_accounts_repair_stage")
+    assert not spark.catalog.tableExists("ops.accounts_resumed_repair_stage")
