@@ -8,10 +8,11 @@ unset on a local session, as in tests.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings we recommend for the large-cluster deployment of these jobs.
 CLUSTER_DEFAULTS = {
@@ -23,6 +24,7 @@ CLUSTER_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.mergeSchema": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -72,3 +74,24 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         name = f"{name}-{uuid.uuid4().hex[:12]}"
     return root.rstrip("/") + "/" + name
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new work folder and read it back.
+
+    Later steps read the committed files, so a lost executor costs a reread and
+    never a recomputation that could come out in another order. The folder goes when
+    the program ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has just made, when the program ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    atexit.register(lambda: files.delete(folder, True))
