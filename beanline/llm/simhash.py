@@ -162,3 +162,13 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4, key: str
     links = near_links(entries.where("node IS NOT NULL"), distance)
     found = entries.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(stage_table(found, "components"), "fingerprint", "left").select(key, "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, size: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose key is the smallest of its component.
+
+    Rows that repeat the kept key are one document and all stay, as do rows without a key.
+    """
+    found = near_duplicates(docs, size, distance, key, text)
+    dropped = stage_table(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "near-copies")
+    return docs.join(dropped, key, "left_anti").select(docs.columns)
