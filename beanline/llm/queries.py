@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanline.llm import bpe, decision_list, packing, simhash, toxicity
+from beanline.llm import bpe, decision_list, packing, simhash, toxicity, url_rules, warc
 from beanline.llm.runtime import crc_fold, read_table, tokenizer_file
 
 
@@ -55,3 +55,29 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), size=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+# Hosts with their subdomains and path beginnings, the longest first.
+HOST_RULES = [
+    ("allow", "www.example.com", "/en/"),
+    ("block", "example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+    ("allow", "com", "/"),
+]
+# Pages that hold no prose: downloads, sign-in forms and shopping carts.
+GENERAL_RULES = [("block", glob) for glob in ("**.zip", "**.exe", "**.pdf", "**/login", "**/login/**", "**/cart", "**/cart/**", "**/wp-admin/**")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding host rule and verdict of every page's URL."""
+    rules = [(verdict, url_rules.host_rule(host, path)) for verdict, host, path in HOST_RULES] + GENERAL_RULES
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+    names = F.array(*[F.lit(f"{host}{path}") for _, host, path in HOST_RULES])
+    return judged.select("page_id", "host", "path", F.get(names, F.col("matched")).alias("rule"), "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and list the records as they read back."""
+    archives, index = warc.write_archives(read_table(spark, folder, "pages"))
+    return warc.read_archives(archives, index).drop("payload")

@@ -64,7 +64,7 @@ def new_shared_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.Native
     fs, inner = shared_file_system(folder)
     fs.create_dir(inner, recursive=True)
     name = f"{stem}-{uuid.uuid4().hex[:12]}{suffix}"
-    return name, fs.open_output_stream(f"{inner}/{name}")
+    return name, fs.open_output_stream(f"{inner}/{name}", compression=None)
 
 
 def open_shared_file(folder: str, name: str) -> pa.NativeFile:
