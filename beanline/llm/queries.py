@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanline.llm import bpe, decision_list, id_files, packing, simhash, toxicity, url_rules, warc
+from beanline.llm import bpe, decision_list, id_files, packing, simhash, toxicity, url_rules, vector_forest, warc
 from beanline.llm.runtime import crc_fold, read_table, tokenizer_file
 
 
@@ -87,3 +87,9 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all texts to compressed files in order of doc_id, and describe what the files hold."""
     files, symbols, blocks = id_files.write_ids(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return id_files.read_ids(files, symbols, blocks).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, component and representative of every embedding, at a cosine of 0.95 or more."""
+    found = vector_forest.near_vectors(read_table(spark, folder, "embeddings"), 0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
