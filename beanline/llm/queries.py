@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanline.llm import bpe, decision_list, id_files, packing, simhash, toxicity, url_rules, vector_forest, warc
+from beanline.llm import bpe, decision_list, id_files, packing, ppm, simhash, toxicity, url_rules, vector_forest, warc
 from beanline.llm.runtime import crc_fold, read_table, tokenizer_file
 
 
@@ -93,3 +93,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links, component and representative of every embedding, at a cosine of 0.95 or more."""
     found = vector_forest.near_vectors(read_table(spark, folder, "embeddings"), 0.95)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every text by a model of four fifths of the documents, beside word frequencies."""
+    docs, held_out = read_table(spark, folder, "documents"), crc_fold("doc_id", 5) == 1
+    return ppm.score_texts(docs, ~held_out).withColumn("held_out", held_out)
