@@ -83,7 +83,7 @@ def decode_value(value: bytes | None, message_class=None):
     try:
         msg.ParseFromString(value)
     except Exception as exc:  # the codec raises DecodeError and friends on bad bytes
-        return None, f"{type(exc).__name__}: {exc}"[:200]
+        return None, f"{type(exc).__name__}: {exc}"
     return (
         _to_signed64(msg.timestamp), msg.order_id, msg.store_id, msg.customer_id,
         _to_signed32(msg.num_items), msg.price,

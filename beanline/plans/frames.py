@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from beanline.functions.records import DEFAULT_TOPIC
 from beanline.session import use_utc, work_dir
-from beanline.sources.tables import read_table, table_path
+from beanline.sources.tables import read_table, stream_path
 from beanline.streaming import frames
 
 
 def frame_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The raw frame dataset read as a file stream with its declared schema."""
     use_utc(spark)
-    path = table_path(folder, "order_frames")
-    parent, name = path.rsplit("/", 1)
-    return (spark.readStream.schema(frames.FRAME_SCHEMA).option("pathGlobFilter", name)
-            .option("maxFilesPerTrigger", 1).parquet(parent))
+    return (spark.readStream.schema(frames.FRAME_SCHEMA).option("maxFilesPerTrigger", 1)
+            .parquet(stream_path(folder, "order_frames")))
 
 
 def land_order_frames(spark: SparkSession, folder: str, trigger: str = "available_now") -> str:

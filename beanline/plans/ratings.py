@@ -39,7 +39,7 @@ def ratings_bronze_to_silver(spark: SparkSession, folder: str, destination: str
     """Register the raw tables, then build the silver table of enriched customer ratings."""
     from beanline.plans.warehouse import warehouse_bootstrap
 
-    warehouse_bootstrap(spark, folder)
+    warehouse_bootstrap(spark, folder, replace=True)
     return bronze_to_silver(spark, "bronze.rating_events", destination, "common.customers", mode)
 
 
@@ -51,7 +51,7 @@ WHERE e.event_type = 'CustomerRatingEventType'
 """
 
 
-def ratings_json_sink(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
+def ratings_json_sink(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
     """Write rating events as JSON lines (one file when asked) and read them back with the table's schema."""
     use_utc(spark)
     events = read_table(spark, folder, "rating_events")

@@ -33,9 +33,20 @@ def store_occupancy_inner(spark: SparkSession, folder: str) -> DataFrame:
     return _pair(spark, folder, "inner")
 
 
+def _lonely_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores without readings, with null reading columns."""
+    return stores_without_readings(spark, folder).select(
+        "store_id", "name", "capacity", F.lit(None).cast("bigint").alias("reading_id"),
+        F.lit(None).cast("timestamp").alias("read_at"), F.lit(None).cast("int").alias("occupants"))
+
+
 def store_occupancy_left(spark: SparkSession, folder: str) -> DataFrame:
-    """Every store with its readings; stores without readings appear once with null reading columns."""
-    return _pair(spark, folder, "left")
+    """Every store with its readings; stores without readings appear once with null reading columns.
+
+    Written as the matches plus the stores without readings: an inner join can deal a
+    store with a huge share of readings to several tasks.
+    """
+    return _pair(spark, folder, "inner").unionByName(_lonely_stores(spark, folder))
 
 
 def store_occupancy_right(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +63,7 @@ def store_occupancy_full(spark: SparkSession, folder: str) -> DataFrame:
     """
     readings = _readings(spark, folder)
     with_store = readings.join(_stores(spark, folder), "store_id", "left").select(*PAIR_COLUMNS)
-    lonely = stores_without_readings(spark, folder).select(
-        "store_id", "name", "capacity", F.lit(None).cast("bigint").alias("reading_id"),
-        F.lit(None).cast("timestamp").alias("read_at"), F.lit(None).cast("int").alias("occupants"))
-    return with_store.unionByName(lonely)
+    return with_store.unionByName(_lonely_stores(spark, folder))
 
 
 _PAIR_TEMPLATE = """

@@ -39,13 +39,12 @@ def ensure_database(spark: SparkSession, name: str, comment: str | None = None)
 SOURCE_PROPERTY = "source_path"
 
 
-def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_bootstrap(spark: SparkSession, folder: str, replace: bool = False) -> DataFrame:
     """Create the common, bronze and silver databases and register the raw datasets as managed tables.
 
-    A table already registered from the same source is left untouched, so the
-    job can run again, as is any table this job did not register; a copy it
-    registered from a different source folder (marked by a table property) is
-    replaced. Returns one row per loaded table with its row count.
+    A table that exists is left untouched, so the job can run again. With
+    ``replace``, a copy that this job registered from another source folder (marked
+    by a table property) is replaced. Returns one row per table with its row count.
     """
     use_utc(spark)
     for layer in LAYERS:
@@ -56,8 +55,8 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
         source = table_path(folder, table)
         if spark.catalog.tableExists(f"{db}.{table}"):
             registered_from = catalog.table_properties(spark, name).get(SOURCE_PROPERTY)
-            if registered_from is None or registered_from == source:
-                continue  # someone else's table, or already registered from this source
+            if not replace or registered_from is None or registered_from == source:
+                continue
             catalog.drop_table(spark, name)  # a copy this job registered from another source
         catalog.save_table(read_table(spark, folder, table), name, mode="ignore")
         catalog.annotate_table(spark, name, {SOURCE_PROPERTY: source})
@@ -65,17 +64,10 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def data_dictionary(spark: SparkSession, folder: str, only_raw: bool = True) -> DataFrame:
-    """Every column of the warehouse's tables with type, nullability and comment.
-
-    With ``only_raw`` the dictionary covers the raw datasets the bootstrap
-    registers; otherwise every table of the three layers.
-    """
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every table in the warehouse's three layers with type, nullability and comment."""
     warehouse_bootstrap(spark, folder)
-    tables = None
-    if only_raw:
-        tables = {("common", t) for t in COMMON_TABLES} | {("bronze", t) for t in BRONZE_TABLES}
-    return catalog.data_dictionary(spark, list(LAYERS), tables)
+    return catalog.data_dictionary(spark, list(LAYERS))
 
 
 ORDER_COLUMN_COMMENTS = {
@@ -164,25 +156,32 @@ def account_duplicate_repair(spark: SparkSession, folder: str, table: str | None
     return repair_duplicates(spark, table)
 
 
+REPLACED_PROPERTY = "rows_replaced"
+
+
 def repair_duplicates(spark: SparkSession, table: str) -> DataFrame:
     """Deduplicate a catalog table of accounts through a durable staging table.
 
-    A stage left by an earlier run that did not finish holds the repaired rows
-    already, so the run resumes from it instead of recomputing from a target
-    that may have been partly replaced.
+    A stage that an earlier run left behind is marked if its rows have reached the
+    target, and is then dropped. An unmarked one may hold accounts that the target
+    lost half-way, so the repair starts from its rows and the target's together.
     """
+    prefix = f"{table.split('.')[-1]}_repair_stage"
     db = table.split(".")[0] if "." in table else spark.catalog.currentDatabase()
-    stage = f"{db}.{table.split('.')[-1]}_repair_stage"
-    if not spark.catalog.tableExists(stage):
-        before = spark.table(table)
-        catalog.save_table(repaired_accounts(before), stage, mode="errorifexists")
-        staged = spark.table(stage)
-        lost = before.select("account_id").distinct().join(staged.select("account_id"), "account_id", "left_anti")
-        if lost.limit(1).count():
-            catalog.drop_table(spark, stage)
-            raise RuntimeError("staged repair lost account ids; target left unchanged")
+    left = [f"{db}.{t.name}" for t in spark.catalog.listTables(db) if t.name.startswith(prefix)]
+    done = [t for t in left if REPLACED_PROPERTY in catalog.table_properties(spark, t)]
+    target = spark.table(table)
+    before = reduce(DataFrame.unionByName, [spark.table(t).select(target.columns) for t in left if t not in done], target)
+    stage = f"{db}.{prefix}_{uuid.uuid4().hex[:12]}"
+    catalog.save_table(repaired_accounts(before), stage, mode="errorifexists")
     staged = spark.table(stage)
-    staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    lost = before.select("account_id").distinct().join(staged.select("account_id"), "account_id", "left_anti")
+    if lost.limit(1).count():
+        catalog.drop_table(spark, stage)
+        raise RuntimeError("staged repair lost account ids; target left unchanged")
+    staged.select(*target.columns).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    catalog.drop_table(spark, stage)
+    catalog.annotate_table(spark, stage, {REPLACED_PROPERTY: "true"})
+    for old in [*left, stage]:
+        catalog.drop_table(spark, old)
     return spark.table(table)

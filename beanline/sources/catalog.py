@@ -61,8 +61,7 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def data_dictionary(spark: SparkSession, databases: Sequence[str],
-                    tables: set[tuple[str, str]] | None = None) -> DataFrame:
+def data_dictionary(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
     """Every table and top-level column of ``databases`` with type, nullability and comment.
 
     Reads catalog metadata only (no table data); temporary views are left out.
@@ -74,8 +73,6 @@ def data_dictionary(spark: SparkSession, databases: Sequence[str],
         for table in spark.catalog.listTables(db):
             if table.isTemporary or table.tableType == "TEMPORARY":
                 continue
-            if tables is not None and (db, table.name) not in tables:
-                continue
             for col in spark.catalog.listColumns(f"`{db}`.`{table.name}`"):
                 rows.append((db, table.name, col.name, col.dataType.lower(), bool(col.nullable), col.description))
     schema = T.StructType([

@@ -20,20 +20,7 @@ ROAST_SCHEMA = T.StructType([
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line in column ``value``, exactly as written (blank lines included)."""
-    return spark.read.schema("value STRING").option("recursiveFileLookup", True).text(path)
-
-
-def read_csv_strings(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Headerless comma-separated text with every field kept as written, named by position.
-
-    Quoting, escaping and null markers are switched off so that no character is
-    interpreted; fields past ``names`` are dropped and missing ones are null.
-    """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (spark.read.schema(schema)
-            .option("header", False).option("sep", ",").option("quote", "\u0000").option("escape", "\u0000")
-            .option("nullValue", "\u0000").option("emptyValue", "").option("mode", "PERMISSIVE")
-            .option("recursiveFileLookup", True).csv(path))
+    return spark.read.schema("value STRING").option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

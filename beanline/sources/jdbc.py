@@ -81,10 +81,16 @@ def repair_remote_duplicates(spark: SparkSession, url: str, table: str, stage_ta
     replaced from the stage (truncate keeps the remote definition), and the
     stage is dropped only after that succeeded.
     """
-    if not spark.catalog.tableExists(stage_table):
-        source = scan_jdbc(spark, url, table, properties)
-        dedupe(source).write.mode("errorifexists").saveAsTable(stage_table)
-    # A stage left by an unfinished run already holds the repaired rows.
+    source = scan_jdbc(spark, url, table, properties)
+    left = stage_table + "_left"
+    if spark.catalog.tableExists(stage_table):
+        # An unfinished run may have emptied the remote table, which may have new rows since.
+        source.unionByName(spark.table(stage_table)).write.mode("overwrite").saveAsTable(left)
+        spark.sql(f"DROP TABLE {stage_table}")
+    if spark.catalog.tableExists(left):
+        source = source.unionByName(spark.table(left))
+    dedupe(source).write.mode("errorifexists").saveAsTable(stage_table)
+    spark.sql(f"DROP TABLE IF EXISTS {left}")
     replace_jdbc(spark.table(stage_table), url, table, properties)
     spark.sql(f"DROP TABLE IF EXISTS {stage_table}")
     return scan_jdbc(spark, url, table, properties)

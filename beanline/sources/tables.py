@@ -24,6 +24,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path of a raw dataset for a file stream, whether the dataset is one file or a folder of files.
+
+    A stream takes a plain path for a folder; as a pattern, the exact name matches both.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw dataset (``<folder>/<name>.parquet``) with partition discovery."""
     use_utc(spark)

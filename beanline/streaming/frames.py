@@ -23,7 +23,9 @@ LAKE_COLUMNS = ("timestamp", "order_id", "store_id", "customer_id", "num_items",
 def decoded(frames: DataFrame) -> DataFrame:
     """Frames with their decoded order columns, the UTC date and ``decode_error``; works on streams."""
     out = decode_frames(frames, "value", keep=("kafka_partition", "kafka_offset", "key"))
-    return out.withColumn("date", F.to_date(F.timestamp_millis("timestamp")))
+    # A time outside the years 1 to 9999 has no date; the row stays.
+    dated = F.col("timestamp").between(-62_135_596_800_000, 253_402_300_799_999)
+    return out.withColumn("date", F.to_date(F.timestamp_millis(F.when(dated, F.col("timestamp")))))
 
 
 def good_rows(dec: DataFrame) -> DataFrame:

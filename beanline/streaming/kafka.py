@@ -11,7 +11,7 @@ def subscribe_options(servers: str, topic: str, starting_offsets: str = "earlies
                       max_offsets_per_trigger: int | None = None,
                       extra: Mapping[str, str] | None = None) -> dict[str, str]:
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false", **(extra or {})}
+            "failOnDataLoss": "true", **(extra or {})}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts

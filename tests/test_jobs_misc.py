@@ -211,3 +211,18 @@ def test_account_repair_resumes_from_a_left_over_stage(spark, sf_dir):
     again = warehouse.repair_duplicates(spark, "ops.accounts_resumed")
     assert sorted(again.collect()) == first
     assert not spark.catalog.tableExists("ops.accounts_resumed_repair_stage")
+
+
+def test_account_repair_keeps_accounts_added_after_a_left_over_stage(spark):
+    from beanline.plans.accounts import repaired_accounts
+    from beanline.sources import catalog
+
+    ddl = "account_id string, created timestamp, updated timestamp, first_name string, last_name string, email string"
+    day = dt.datetime(2024, 3, 1)
+    spark.sql("CREATE DATABASE IF NOT EXISTS ops")
+    accounts = spark.createDataFrame([(i, day, day, i, i, None) for i in "aab"], ddl)
+    catalog.save_table(accounts, "ops.accounts_grown", mode="errorifexists")
+    catalog.save_table(repaired_accounts(accounts), "ops.accounts_grown_repair_stage", mode="errorifexists")
+    spark.createDataFrame([("c", day, day, "c", "c", None)], ddl).write.insertInto("ops.accounts_grown")
+    assert sorted(r.account_id for r in warehouse.repair_duplicates(spark, "ops.accounts_grown").collect()) == ["a", "b", "c"]
+    assert not spark.catalog.tableExists("ops.accounts_grown_repair_stage")

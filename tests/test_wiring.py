@@ -30,7 +30,7 @@ def test_jdbc_write_options_truncate_only_for_replace():
 def test_kafka_options():
     o = kafka.subscribe_options("h:9092", "orders", "latest", 100)
     assert o == {"kafka.bootstrap.servers": "h:9092", "subscribe": "orders", "startingOffsets": "latest",
-                 "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100"}
+                 "failOnDataLoss": "true", "maxOffsetsPerTrigger": "100"}
     assert "topic" not in kafka.publish_options("h:9092")
     assert kafka.publish_options("h:9092", "t")["topic"] == "t"
 
