@@ -33,7 +33,7 @@ from beanline.session import stage_table
 
 LONGEST = 6  # bytes of the longest string in the trie: five of context and the one that follows
 RARE = 2.0 ** -21
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 8_000_000
 SLICE_BYTES = 500_000
 END = b"\n"
 
