@@ -21,16 +21,19 @@ without a key come first, with the smallest 64-bit number in place of the key.
 
 from __future__ import annotations
 
+import json
 import struct
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from beanline.llm.runtime import new_shared_file, open_shared_file, per_worker, text_slices
 from beanline.session import stage_table, work_dir
@@ -42,7 +45,8 @@ NO_KEY = -(1 << 63)
 HEADER = "<5I"
 SHARE_BITS, COUNT_BITS = 12, 18  # of the split between the orders, and of order-0 frequencies
 U = np.uint64
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+LAST_LATIN = "\u024f"
 
 
 class _Model:
@@ -188,26 +192,57 @@ def parse_block(data: bytes, symbols: int) -> tuple[np.ndarray, np.ndarray, np.n
     return parts[0], parts[1], ids
 
 
+def _piece_pattern(tokenizer: bytes) -> regex.Pattern | None:
+    """The pattern by which a lower-casing byte-level tokenizer splits words; nothing for other kinds."""
+    made = json.loads(tokenizer)
+    steps = (made.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    lowers = any(step["type"] == "Lowercase" for step in (made.get("normalizer") or {}).get("normalizers", []))
+    known_kind = lowers and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+    return regex.compile(steps[0]["pattern"]["Regex"]) if known_kind else None
+
+
 def word_encoder(tokenizer: bytes) -> Callable[[str], bytes]:
-    """Encode texts word by word, for tokenizers that never join words; ids are little-endian 32-bit."""
+    """Encode texts word by word, for tokenizers that never join words; ids are little-endian 32-bit.
 
-    def build() -> tuple[Tokenizer, dict[bytes, bytes]]:
+    Printable Latin text needs no normalising but lower case, so such words go to the
+    tokenizer's merges piece by piece, and pieces are remembered like words.
+    """
+
+    def build() -> tuple[Tokenizer, regex.Pattern | None, dict[bytes, bytes]]:
         made = Tokenizer.from_str(tokenizer.decode())
         made.encode_special_tokens = True
-        return made, {}
-
-    made, known = per_worker(("words", len(tokenizer), hash(tokenizer)), build)
+        return made, _piece_pattern(tokenizer), {}
+
+    made, pattern, known = per_worker(("words", len(tokenizer), hash(tokenizer)), build)
+    merges, to_bytes = made.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def learn(words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode()
+            if pattern is None or max(text) > LAST_LATIN or not text.isprintable():
+                others.append(text)
+                continue
+            found = []
+            for piece in pattern.findall(text.lower()):
+                name = piece.encode()
+                if name not in known:
+                    ids = [token.id for token in merges.tokenize(piece if piece.isascii() else to_bytes.pre_tokenize_str(piece)[0][0])]
+                    known[name] = struct.pack(f"<{len(ids)}I", *ids)
+                found.append(known[name])
+            known[word] = b"".join(found)
+        for text, encoded in zip(others, made.encode_batch_fast(others, add_special_tokens=False)):
+            known[text.encode()] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
 
     def encode(text: str) -> bytes:
         words = text.encode().split()
-        new = list(set(words).difference(known))
+        new = set(words).difference(known)
         if new:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(words))
-            for word, found in zip(new, made.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+                new = set(words)
+            learn(new)
+        return b"".join([known[word] for word in words])
 
     return encode
 
