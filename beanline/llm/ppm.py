@@ -6,10 +6,11 @@ escapes to the next shorter context, with probability by the number of different
 seen, and leaves out the bytes that the longer context would have predicted. A text's
 score is the sum of its bytes' log10 probabilities.
 
-The trie keeps byte strings that make up at least ``RARE`` of the training bytes. At
-most ``1 / RARE`` strings of each length can do so, which bounds the model whatever the
-amount of text. Word counts have no such bound, so they never meet in one place: texts
-are staged in chunks, and each chunk gets the counts of its own words by a join.
+The trie keeps every byte string of the training texts, so it grows with them and never
+is in one place: texts are staged in chunks, and each chunk gets the counts of its own
+words and the probabilities of its own strings by joins. Strings are dealt into groups
+by the three bytes before their last. All that a longer context needs is in its group,
+but for the strings of up to three bytes, which are few and go to every task.
 
 Texts are scored as lower-case (A-Z) words with one space between them and an end
 mark. Null and empty texts consist of the end mark. Repeated rows are scored each.
@@ -32,9 +33,11 @@ from pyspark.sql import functions as F
 from beanline.session import stage_table
 
 LONGEST = 6  # bytes of the longest string in the trie: five of context and the one that follows
-RARE = 2.0 ** -21
-CHUNK_BYTES = 8_000_000
+SHORT = 3  # bytes of the longest string that every task knows
+GROUP_BITS = 10
+CHUNK_BYTES = 8_000_000  # the larger, the fewer words and strings are in several chunks
 SLICE_BYTES = 500_000
+SORTED_BYTES = 2_000_000
 END = b"\n"
 
 
@@ -89,22 +92,23 @@ class _Table:
 
 
 class ContextTrie:
-    """Escape-smoothed byte probabilities from counted strings of one to ``LONGEST`` bytes."""
+    """Escape-smoothed byte probabilities from counted strings of one to ``LONGEST`` bytes.
 
-    def __init__(self, counted: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
-        self.levels: list[tuple[_Table, _Table]] = []
-        for length in range(1, LONGEST + 1):
+    ``counted`` has the strings and counts by length, without the lengths that ``shorter`` knows.
+    """
+
+    def __init__(self, counted: dict[int, tuple[np.ndarray, np.ndarray]], shorter: ContextTrie | None = None) -> None:
+        self.levels: list[tuple[_Table, _Table]] = list(shorter.levels) if shorter else []
+        for length in range(len(self.levels) + 1, LONGEST + 1):
             strings, counts = counted.get(length, (np.empty(0, np.uint64), np.empty(0, np.int64)))
             if not len(strings):
                 break
             contexts, context = np.unique(strings >> np.uint64(8), return_inverse=True)
-            kept, kinds = np.bincount(context, counts), np.bincount(context)
-            # All that followed the context, also what is too rare to be kept, which only an escape can reach.
-            total = np.maximum(kept, counted[length - 1][1][np.searchsorted(counted[length - 1][0], contexts)]) if length > 1 else kept
+            total, kinds = np.bincount(context, counts), np.bincount(context)
             here = counts / (total + kinds)[context]
             # What the shorter context gives to the bytes that it need not predict any more.
             below = np.bincount(context, 10 ** self.log_probability(strings, length - 1))
-            escape = np.log10((total - kept + kinds) / (total + kinds)) - np.log10(np.maximum(1 - below, 1e-9))
+            escape = np.log10(kinds / (total + kinds)) - np.log10(np.maximum(1 - below, 1e-9))
             self.levels.append((_Table(strings, np.log10(here)), _Table(contexts, escape)))
 
     def log_probability(self, strings: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -159,38 +163,125 @@ def _word_hashes(words: list[bytes]) -> list[int]:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64).tolist()
 
 
-def learn_contexts(chunks: DataFrame) -> ContextTrie:
-    """Count the strings of the training texts and build the trie."""
+def _pack(strings: np.ndarray) -> bytes:
+    """Ascending numbers as the bytes of their differences, place by place, which compresses well."""
+    return np.diff(strings, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different strings of all parts, ascending, and the sums of their counts."""
+    strings, counts = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    if not len(strings):
+        return strings, counts
+    order = np.argsort(strings, kind="stable")
+    strings = strings[order]
+    firsts = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
+    return strings[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _add(parts: list[tuple[np.ndarray, np.ndarray]], strings: np.ndarray, counts: np.ndarray) -> None:
+    """Append a part; once the parts after the first outgrow it, all become one."""
+    parts.append((strings, counts))
+    if sum(len(p[0]) for p in parts[1:]) > max(len(parts[0][0]), SLICE_BYTES):
+        parts[:] = [_merge(parts)]
+
+
+def count_endings(strings: np.ndarray, counts: np.ndarray, lengths: range) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the last bytes of the strings and how often they occur."""
+    return {length: _merge([(strings & np.uint64((1 << 8 * length) - 1), counts)]) for length in lengths}
+
+
+def list_strings(chunks: DataFrame) -> DataFrame:
+    """The different strings of each ``chunk`` by ``group``, with their counts in training texts.
+
+    Group -1 has the counts of the training strings of ``SHORT`` bytes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            for used, lines in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                texts = [t for t, u in zip(_split(lines), used) if u]
-                for run in _runs(texts):
-                    new, n = np.unique(_strings(run), return_counts=True)
-                    strings, place = np.unique(np.concatenate([strings, new]), return_inverse=True)
-                    counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(strings.astype(np.int64)), pa.array(counts)], ["string", "n"])
-
-    counted = chunks.select("training", "lines").mapInArrow(count, "string bigint, n bigint")
-    whole = stage_table(counted.groupBy("string").agg(F.sum("n").alias("n")), "lm-strings")
-    total = whole.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = {}
-    for length in range(1, LONGEST + 1):
-        ending = F.col("string").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("string")
-        kept = whole.groupBy(ending).agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(total * RARE)).toArrow()  # at most 1 / RARE rows
-        order = np.argsort(kept.column("string").to_numpy())
-        levels[length] = (kept.column("string").to_numpy()[order].astype(np.uint64), kept.column("n").to_numpy()[order])
-    return ContextTrie(levels)
-
-
-def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
+            for row in range(len(batch)):  # one chunk in memory at a time
+                chunk, used, lines = (c[row].as_py() for c in batch.columns)
+                parts, texts = [], _split(lines)
+                for learn in (True, False):
+                    for run in _runs([t for t, u in zip(texts, used) if u == learn], SORTED_BYTES):
+                        found, n = np.unique(_strings(run), return_counts=True)
+                        _add(parts, found, n * learn)
+                strings, counts = _merge(parts)
+                short, n = count_endings(strings[counts > 0], counts[counts > 0], range(SHORT, SHORT + 1))[SHORT]
+                group = ((strings >> np.uint64(8) & np.uint64((1 << 8 * SHORT) - 1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+                order = np.argsort(group, kind="stable")
+                cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+                rows = [(-1, _pack(short), n.tobytes())]
+                rows += [(int(group[part[0]]), _pack(strings[part]), counts[part].tobytes()) for part in np.split(order, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows), [chunk] * len(rows)], (pa.int32(), pa.binary(), pa.binary(), pa.int64()))], ["group", "strings", "counts", "chunk"])
+
+    return stage_table(chunks.select("chunk", "training", "lines").mapInArrow(count, "group int, strings binary, counts binary, chunk bigint"), "lm-strings")
+
+
+def _learn_short(listed: DataFrame) -> ContextTrie:
+    """The trie of the strings of up to ``SHORT`` bytes."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(_unpack(strings).astype(np.int64)), pa.array(np.frombuffer(counts, np.int64))], ["string", "n"])
+
+    rows = listed.where("group = -1").select("strings", "counts").mapInArrow(unpack, "string bigint, n bigint")
+    counted = rows.groupBy("string").agg(F.sum("n").alias("n")).toArrow()
+    return ContextTrie(count_endings(counted.column("string").to_numpy().astype(np.uint64), counted.column("n").to_numpy(), range(1, SHORT + 1)))
+
+
+def string_probabilities(chunks: DataFrame) -> DataFrame:
+    """For each ``chunk`` and group, the different ``strings`` and the log10 probabilities (``logs``) of their last bytes."""
+    listed = list_strings(chunks)
+    short = _learn_short(listed)
+    groups = listed.where("group >= 0")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close() -> pa.RecordBatch:
+            strings, counts = _merge(parts)
+            trie = ContextTrie(count_endings(strings[counts > 0], counts[counts > 0], range(SHORT + 1, LONGEST + 1)), short)
+            logs = trie.log_probability(strings).astype(np.float32)
+            return pa.RecordBatch.from_pylist([{"group": now, "chunk": -1, "strings": _pack(strings), "logs": logs.tobytes()}], schema)
+
+        now, parts = None, []
+        for batch in batches:
+            for group, strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != now and parts:
+                    yield close()
+                    parts = []
+                now = group
+                _add(parts, _unpack(strings), np.frombuffer(counts, np.int64))
+        if parts:
+            yield close()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for chunk, strings, logs in zip(*(c.to_pylist() for c in batch.columns)):
+                if chunk < 0:  # comes before the chunks of its group
+                    known, values = _unpack(strings), np.frombuffer(logs, np.float32)
+                else:
+                    rows.append({"chunk": chunk, "strings": strings, "logs": values[np.searchsorted(known, _unpack(strings))].tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([f for f in schema if f.name != "group"]))
+
+    schema = pa.schema([("group", pa.int32()), ("chunk", pa.int64()), ("strings", pa.binary()), ("logs", pa.binary())])
+    sorted_groups = groups.select("group", "strings", "counts").repartition("group").sortWithinPartitions("group")
+    model = stage_table(sorted_groups.mapInArrow(learn, "group int, chunk bigint, strings binary, logs binary"), "lm-contexts")
+    asked = model.unionByName(groups.select("group", "chunk", "strings", F.lit(None).cast("binary").alias("logs")))
+    return asked.repartition("group").sortWithinPartitions("group", "chunk").select("chunk", "strings", "logs").mapInArrow(answer, "chunk bigint, strings binary, logs binary")
+
+
+def _runs(texts: list[bytes], least: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     run, size = [], 0
     for text in texts:
         run.append(text)
         size += len(text)
-        if size >= SLICE_BYTES:
+        if size >= least:
             yield run
             run, size = [], 0
     if run:
@@ -203,17 +294,20 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     ``training`` tells which rows to learn from. A text's tokens are its words and its end.
     """
     chunks = stage_chunks(docs, training, key, text)
-    trie = learn_contexts(chunks)
+    strings = string_probabilities(chunks)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, used, lines in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(len(batch)):
+                chunk, used, lines = (c[row].as_py() for c in batch.columns)
                 counts: Counter[bytes] = Counter()
-                texts = _split(lines)
-                for line, learn in zip(texts, used):
+                others: dict[bytes, None] = {}
+                for line, learn in zip(_split(lines), used):
                     if learn:
                         counts.update(line.split())
-                words = list(dict.fromkeys(lines.split()))
+                    else:
+                        others.update(dict.fromkeys(line.split()))
+                words = list(dict.fromkeys([*counts, *others]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_word_hashes(words), pa.int64()), pa.array([chunk] * len(words), pa.int64()), pa.array([counts[w] for w in words], pa.int64())], ["word", "chunk", "n"])
 
@@ -232,13 +326,15 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 found = batch.column(2)[row].values
                 hashes, counts = (found.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)) if found is not None else (np.empty(0, np.int64),) * 2
                 distinct = list(dict.fromkeys(lines.split()))
+                known = batch.column(3)[row].values
+                trie = _Table(*(np.concatenate([read(x) for x in known.field(i).to_pylist()]) for i, read in enumerate((_unpack, lambda x: np.frombuffer(x, np.float32)))))
                 order = np.argsort(hashes)
                 count = counts[order][np.searchsorted(hashes[order], np.array(_word_hashes(distinct), np.int64))] if distinct else np.empty(0)
                 weight = dict(zip(distinct, np.log10(count + 0.5).tolist()))
                 unseen = {w for w, c in zip(distinct, count.tolist()) if not c}
                 columns: list[list] = [[], [], [], []]
                 for run in _runs(_split(lines)):
-                    logs = np.cumsum(np.concatenate([[0.0], trie.log_probability(_strings(run))]))
+                    logs = np.cumsum(np.concatenate([[0.0], trie.find(_strings(run))]))
                     at = 0
                     for line in run:
                         tokens = line.split()
@@ -251,5 +347,6 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([keys, *columns], (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["key", "n_tokens", "n_known", "base_score", "score"])
 
     of_chunk = words.join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("word", "count")).alias("words"))  # the words of one chunk
-    scored = chunks.join(of_chunk, "chunk", "left").select("keys", "lines", "words").mapInArrow(score, "key bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    strings = strings.groupBy("chunk").agg(F.collect_list(F.struct("strings", "logs")).alias("strings"))  # those of one chunk
+    scored = chunks.join(of_chunk, "chunk", "left").join(strings, "chunk").select("keys", "lines", "words", "strings").mapInArrow(score, "key bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

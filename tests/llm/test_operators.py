@@ -157,6 +157,18 @@ def test_language_model_scores(docs):
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Made up for the test: one rare word in four million bytes of a common one.
+    texts = ["common " * 600_000, "xylograph", "xylograph", "hpargolyx"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ppm.score_texts(table, F.col("doc_id") < 2).collect()}
+    runs = [np.unique(ppm._strings([ppm._lines(t)]), return_counts=True) for t in texts[:2]]
+    trie = ppm.ContextTrie(ppm.count_endings(*ppm._merge(runs), range(1, ppm.LONGEST + 1)))
+    for i in (1, 2, 3):
+        assert math.isclose(got[i], trie.log_probability(ppm._strings([ppm._lines(texts[i])])).sum(), rel_tol=1e-5)
+    assert got[2] > got[3] + 10
+
+
 def test_context_probabilities_add_up():
     strings, n = np.unique(ppm._strings([b"the cat sat on the mat\n" * 20]), return_counts=True)
     levels = {}
