@@ -6,7 +6,9 @@ toxic examples, beyond what chance explains. A text's neighbours are the example
 cosine over the kept terms. They are found in an inverted index whose examples lie in
 blocks: the largest weight of each term in a block bounds every cosine there, and
 blocks are opened from the highest bound down until no closed block can hold a
-nearer example. Neighbours vote with their cosine as weight.
+nearer example. Neighbours vote with their cosine as weight. The nearest ``NEIGHBOURS``
+vote, and with them all examples as near as the last of these. Examples with the same
+terms are one entry of the index.
 
 The model is fitted on at most ``TRAINING_ROWS`` labelled rows, taken in the order of
 a hash of their ids, so it stays small enough to be sent to every task.
@@ -34,6 +36,7 @@ LEAST_SURPRISE = 6.0
 LEAST_LIFT = 4.0
 NEIGHBOURS = 15
 BLOCK = 64
+SAME = 1e-9  # cosines that differ by less are equal but for rounding
 
 
 def terms(text: str | None) -> list[str]:
@@ -49,11 +52,15 @@ class NearestExamples:
         self.number = {term: i for i, term in enumerate(weights)}
         self.idf = np.array(list(weights.values()), np.float64)
         self.rest_rate = rest_rate
-        vectors = [self.vector(counts) for _, _, counts in examples]
+        alike: dict[tuple, list[tuple[int, int]]] = {}
+        for key, toxic, counts in examples:
+            alike.setdefault(tuple(sorted(counts.items())), []).append((key, toxic))
+        vectors, members = [self.vector(dict(counts)) for counts in alike], list(alike.values())
         # Examples with like terms share blocks, which keeps the bounds of other blocks low.
-        order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), examples[i][0]))
-        self.ids = np.array([examples[i][0] for i in order], np.int64)
-        self.labels = np.array([examples[i][1] for i in order], np.float64)
+        order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), members[i][0][0]))
+        self.ids = [[key for key, _ in members[i]] for i in order]
+        self.sizes = np.array([len(members[i]) for i in order], np.float64)
+        self.toxic = np.array([sum(toxic for _, toxic in members[i]) for i in order], np.float64)
         rows = np.concatenate([np.full(len(vectors[i][0]), r) for r, i in enumerate(order)] or [np.empty(0)]).astype(np.int64)
         columns = np.concatenate([vectors[i][0] for i in order] or [np.empty(0)]).astype(np.int64)
         values = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
@@ -72,12 +79,12 @@ class NearestExamples:
         return numbers, weights / np.sqrt((weights ** 2).sum())
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, nearest first; ties go to the earlier place."""
+        """Places and cosines of the entries with the ``k`` nearest examples and all that tie with the last, nearest first."""
         numbers, weights = self.vector(counts)
         bounds = weights @ self.block_max[numbers]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
+        places, cosines, last = np.empty(0, np.int64), np.empty(0), 0.0
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or (len(cosines) == k and bounds[block] < cosines[-1] - 1e-12):
+            if bounds[block] <= 0 or bounds[block] < last - SAME:
                 break
             sums = np.zeros(BLOCK)
             for number, weight in zip(numbers.tolist(), weights.tolist()):
@@ -86,8 +93,12 @@ class NearestExamples:
                 sums[self.rows[a:b] - block * BLOCK] += weight * self.values[a:b]
             hit = np.flatnonzero(sums)
             places, cosines = np.concatenate([places, hit + block * BLOCK]), np.concatenate([cosines, sums[hit]])
-            best = np.lexsort((places, -cosines))[:k]
+            best = np.lexsort((places, -cosines))
             places, cosines = places[best], cosines[best]
+            enough = np.flatnonzero(np.cumsum(self.sizes[places]) >= k)
+            if len(enough):
+                last = cosines[enough[0]]
+                places, cosines = places[cosines >= last - SAME], cosines[cosines >= last - SAME]
         return places, cosines
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
@@ -97,8 +108,8 @@ class NearestExamples:
         if not len(places):
             return self.rest_rate, []
         # Half a vote for the rate elsewhere keeps a few faint neighbours from deciding alone.
-        votes = float(cosines @ self.labels[places]) + 0.5 * self.rest_rate
-        return votes / (float(cosines.sum()) + 0.5), self.ids[places].tolist()
+        votes = float(cosines @ self.toxic[places]) + 0.5 * self.rest_rate
+        return votes / (float(cosines @ self.sizes[places]) + 0.5), [key for place in places.tolist() for key in self.ids[place]]
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: str = "doc_id",

@@ -100,6 +100,12 @@ def test_toxicity_on_held_out_rows(spark, docs):
     assert toxicity.fit(docs, table.select("doc_id", "toxic").limit(0)).score("any")[0] == 0
 
 
+def test_all_examples_that_tie_vote():
+    examples = [(i, int(i < 12), {"vile": 1}) for i in range(40)]
+    score, evidence = toxicity.NearestExamples({"vile": 2.0}, examples, 0.0).score("vile")
+    assert math.isclose(score, 12 / 40.5, rel_tol=0.02) and sorted(evidence) == list(range(40))
+
+
 def test_globs_match_regular_expressions():
     globs = ["*.com/**", "**/a*b", "*.x.org", "**" + "c" * 70 + "*", "**"]
     texts = [b".a.com/x/y", b".a/q.com/", b".z/a12b", b".z/a1/b", b".x.org", b".q/" + b"c" * 71, b"", b".com"]
