@@ -3,7 +3,9 @@
 Texts are compared by the beginnings of their words, which also match inflected and
 joined forms. Of these terms the model keeps those that are much more common in
 toxic examples, beyond what chance explains. A text's neighbours are the examples with the greatest exact TF-IDF
-cosine over the kept terms. They are found in an inverted index whose examples lie in
+cosine over the kept terms and one constant component, ``REST``, which stands for the
+rest of the text: without it the number of hits would not count where the same terms
+always occur together. They are found in an inverted index whose examples lie in
 blocks: the largest weight of each term in a block bounds every cosine there, and
 blocks are opened from the highest bound down until no closed block can hold a
 nearer example. Neighbours vote with their cosine as weight. The nearest ``NEIGHBOURS``
@@ -36,6 +38,7 @@ LEAST_SURPRISE = 6.0
 LEAST_LIFT = 4.0
 NEIGHBOURS = 15
 BLOCK = 64
+REST = 5.0
 SAME = 1e-9  # cosines that differ by less are equal but for rounding
 
 
@@ -57,7 +60,7 @@ class NearestExamples:
             alike.setdefault(tuple(sorted(counts.items())), []).append((key, toxic))
         vectors, members = [self.vector(dict(counts)) for counts in alike], list(alike.values())
         # Examples with like terms share blocks, which keeps the bounds of other blocks low.
-        order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), members[i][0][0]))
+        order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1][:-1])]), members[i][0][0]))
         self.ids = [[key for key, _ in members[i]] for i in order]
         self.sizes = np.array([len(members[i]) for i in order], np.float64)
         self.toxic = np.array([sum(toxic for _, toxic in members[i]) for i in order], np.float64)
@@ -65,17 +68,18 @@ class NearestExamples:
         columns = np.concatenate([vectors[i][0] for i in order] or [np.empty(0)]).astype(np.int64)
         values = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
         blocks = -(-len(order) // BLOCK)
-        self.block_max = np.zeros((len(weights), blocks))
+        self.block_max = np.zeros((len(weights) + 1, blocks))
         np.maximum.at(self.block_max, (columns, rows // BLOCK), values)
         by_list = np.lexsort((rows, rows // BLOCK, columns))
         self.rows, self.values = rows[by_list], values[by_list]
         lists = columns[by_list] * max(blocks, 1) + self.rows // BLOCK
-        self.starts = np.searchsorted(lists, np.arange(len(weights) * max(blocks, 1) + 1))
+        self.starts = np.searchsorted(lists, np.arange((len(weights) + 1) * max(blocks, 1) + 1))
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights."""
+        """Term numbers and unit-length TF-IDF weights; the last is the rest of the text."""
         numbers = np.array([self.number[t] for t in counts], np.int64)
         weights = np.array([1 + np.log(n) for n in counts.values()]) * self.idf[numbers]
+        numbers, weights = np.append(numbers, len(self.idf)), np.append(weights, REST)
         return numbers, weights / np.sqrt((weights ** 2).sum())
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:

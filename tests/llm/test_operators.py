@@ -106,6 +106,12 @@ def test_all_examples_that_tie_vote():
     assert math.isclose(score, 12 / 40.5, rel_tol=0.02) and sorted(evidence) == list(range(40))
 
 
+def test_the_number_of_hits_counts():
+    examples = [(i, i % 2, {"vile": 8 if i % 2 else 1}) for i in range(60)]
+    model = toxicity.NearestExamples({"vile": 3.0}, examples, 0.0)
+    assert model.score("vile")[0] < 0.1 and model.score("vile " * 8)[0] > 0.9
+
+
 def test_globs_match_regular_expressions():
     globs = ["*.com/**", "**/a*b", "*.x.org", "**" + "c" * 70 + "*", "**"]
     texts = [b".a.com/x/y", b".a/q.com/", b".z/a12b", b".z/a1/b", b".x.org", b".q/" + b"c" * 71, b"", b".com"]
