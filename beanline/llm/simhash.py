@@ -158,17 +158,33 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray] |
 def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id``: the smallest key reachable through near fingerprints."""
     prints = stage_table(fingerprints(docs, size, key, text), "fingerprints")
-    entries = stage_table(prints.groupBy("fingerprint").agg(F.min(key).alias("node")), "entries")
-    links = near_links(entries.where("node IS NOT NULL"), distance)
-    found = entries.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # The fingerprint is the node, as a key can stand for several texts.
+    entries = stage_table(prints.groupBy("fingerprint").agg(F.min(key).alias("first")).withColumn("node", F.col("fingerprint")), "entries")
+    links = near_links(entries.where("first IS NOT NULL"), distance)
+    grouped = stage_table(entries.join(connected_components(links), "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("component")), "groups")
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    found = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(stage_table(found, "components"), "fingerprint", "left").select(key, "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, size: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is the smallest of its component.
 
-    Rows that repeat the kept key are one document and all stay, as do rows without a key.
+    Rows that repeat a key are judged each by its own text. Those that repeat the kept key
+    in its component all stay, as do rows without a key.
     """
     found = near_duplicates(docs, size, distance, key, text)
-    dropped = stage_table(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "near-copies")
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    copy = F.col(key) != F.col("component_id")
+    by_key = found.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(copy).alias("whole"), F.collect_set(F.when(copy, F.col("fingerprint"))).alias("__copies"))
+    dropped = stage_table(by_key.where(F.size("__copies") > 0), "near-copies")
+    mixed = stage_table(dropped.where(~F.col("whole")).select(key, "__copies"), "mixed-keys")  # with texts that stay and texts that go
+    place = docs.columns.index(text)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, copies = batch.column(place).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
+            stays = pa.array([fingerprint(t or "", size) not in c for t, c in zip(texts, copies)], pa.bool_())
+            yield batch.select(list(range(batch.num_columns - 1))).filter(stays)
+
+    judged = docs.join(mixed, key).select(*docs.columns, "__copies").mapInArrow(judge, docs.schema)
+    return docs.join(dropped, key, "left_anti").select(docs.columns).unionByName(judged)

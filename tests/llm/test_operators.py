@@ -72,6 +72,15 @@ def test_simhash_of_odd_texts(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 3, 4, 6, 8}
 
 
+def test_texts_that_share_a_key_are_judged_each(spark):
+    # Made up for the test: key 5 has a near copy of text 1 and a text of its own, which 7 repeats.
+    first, other = " ".join(f"a{i}" for i in range(3000)), " ".join(f"b{i}" for i in range(3000))
+    near = first + " end"
+    assert 0 < (simhash.fingerprint(first, 4) ^ simhash.fingerprint(near, 4)).bit_count() <= 4
+    table = spark.createDataFrame([(1, first), (5, near), (5, other), (7, other)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in simhash.keep_first(table).collect()) == [(1, first), (5, other)]
+
+
 def test_quality_measures_match_a_plain_count(docs):
     for r in decision_list.measure(docs).collect():
         text = r.text or ""
