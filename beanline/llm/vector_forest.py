@@ -11,8 +11,10 @@ Equal vectors are one entry with a number of copies. A leaf with more than
 their own. Tasks report link counts and the links that join entries into groups,
 never all pairs.
 
-Vectors that are null, zero, or hold null or non-finite numbers link with nothing, and
-neither do vectors of another length than most. Repeated ids are separate vectors
+Vectors of each length have a forest of their own. A length too rare to be in the
+sample has one leaf.
+
+Vectors that are null, zero, or hold null or non-finite numbers link with nothing. Repeated ids are separate vectors
 with one component.
 """
 
@@ -100,31 +102,35 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 def near_vectors(vectors: DataFrame, near: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``key``, ``n_links`` (other vectors with a cosine of ``near`` or more) and ``component_id`` for every vector."""
     packed = stage_table(_usable(vectors, key, vector), "vectors")
-    lengths = packed.groupBy(F.length("raw").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    width = lengths[0]["size"] if lengths else 0
-    entries = stage_table(packed.where(F.length("raw") == width).groupBy("raw").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies")), "vector-entries")
-    rows = entries.count()
-    sample = [r["raw"] for r in entries.orderBy(F.xxhash64("raw"), "node").limit(SAMPLE_ROWS).collect()]
-    trees = [Tree(_unit(sample), rows, near, seed) for seed in range(TREES)] if sample else []
-    firsts = np.cumsum([0, *[len(t.nodes) for t in trees]]).tolist()
+    entries = stage_table(packed.groupBy("raw").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies")), "vector-entries")
+    rows = {r["width"]: r["count"] for r in entries.groupBy(F.length("raw").alias("width")).count().collect()}
+    samples: dict[int, list[bytes]] = {}
+    for r in entries.orderBy(F.xxhash64("raw"), "node").limit(SAMPLE_ROWS).select("raw").collect():
+        samples.setdefault(len(r["raw"]), []).append(r["raw"])
+    forests = {width: [Tree(_unit(sample), rows[width], near, seed) for seed in range(TREES)] for width, sample in samples.items()}
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _unit(batch.column(0).to_pylist()) if len(batch) else np.empty((0, width // 8))
-            found = [(r, leaf + first) for tree, first in zip(trees, firsts) for r, leaf in [tree.leaves(units)]]
-            members, leaves = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]) for i in (0, 1))
-            order = np.lexsort((leaves, members))
-            cuts = np.searchsorted(members[order], np.arange(len(batch) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(leaves[order], pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(units), pa.list_(pa.float64())), batch.column(1), batch.column(2), lists], ["unit", "node", "copies", "leaves"])
+            widths = np.array([len(raw) for raw in batch.column(0).to_pylist()], np.int64)
+            for width in np.unique(widths).tolist():
+                part = batch.filter(pa.array(widths == width))
+                units, trees = _unit(part.column(0).to_pylist()), forests.get(width, [])
+                firsts = np.cumsum([0, *[len(t.nodes) for t in trees]]).tolist()
+                found = [(r, leaf + first) for tree, first in zip(trees, firsts) for r, leaf in [tree.leaves(units)]]
+                found = found or [(np.arange(len(part)), np.zeros(len(part), np.int64))]
+                members, leaves = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+                order = np.lexsort((leaves, members))
+                cuts = np.searchsorted(members[order], np.arange(len(part) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(leaves[order], pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(list(units), pa.list_(pa.float64())), part.column(1), part.column(2), lists], ["unit", "node", "copies", "leaves"])
 
     placed = stage_table(entries.select("raw", "node", "copies").mapInArrow(descend, "unit array<double>, node bigint, copies bigint, leaves array<int>"), "leaves")
-    members = placed.withColumn("leaf", F.explode("leaves"))
-    long = stage_table(placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > LEAF_LIMIT), "long-leaves")
-    dealt = (members.join(long, "leaf", "left").withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / LEAF_LIMIT).cast("int"))
+    members = placed.withColumn("width", F.size("unit")).withColumn("leaf", F.explode("leaves"))
+    long = stage_table(members.groupBy("width", "leaf").count().where(F.col("count") > LEAF_LIMIT), "long-leaves")
+    dealt = (members.join(long, ["width", "leaf"], "left").withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / LEAF_LIMIT).cast("int"))
              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("leaf", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "unit", "leaves"))
+             .select("width", "leaf", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "unit", "leaves"))
 
     def compare(table: pa.Table) -> pa.Table:
         leaf, low, high = (table.column(c)[0].as_py() for c in ("leaf", "low", "high"))
@@ -153,7 +159,7 @@ def near_vectors(vectors: DataFrame, near: float = 0.95, key: str = "vec_id", ve
         a, b = np.concatenate(a), np.concatenate(b)
         return pa.table({"a": np.concatenate([node[counted], a]), "b": pa.array([None] * len(counted) + b.tolist(), pa.int64()), "links": np.concatenate([links[counted], np.zeros(len(a), np.int64)])})
 
-    found = stage_table(dealt.groupBy("leaf", "low", "high").applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
+    found = stage_table(dealt.groupBy("width", "leaf", "low", "high").applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b IS NOT NULL"))
     of_entry = (entries.join(counts, "node", "left").join(groups, "node", "left")

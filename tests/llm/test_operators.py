@@ -167,6 +167,15 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(801, 805))
 
 
+def test_vectors_of_every_length_link(spark, monkeypatch):
+    vectors = [[1.0, float(i)] for i in range(30)] + [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [3.0, -1.0, 0.0], [5.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    for sample in (vector_forest.SAMPLE_ROWS, 1):
+        monkeypatch.setattr(vector_forest, "SAMPLE_ROWS", sample)
+        got = {r.vec_id: (r.n_links, r.component_id) for r in vector_forest.near_vectors(table).collect() if r.vec_id >= 30}
+        assert got == {30: (1, 30), 31: (1, 30), 32: (0, 32), 33: (1, 33), 34: (1, 33)}
+
+
 def test_language_model_scores(docs):
     got = {r.doc_id: r for r in ppm.score_texts(docs, F.col("doc_id") != 5).collect()}
     tokens = {i: [*("".join(c.lower() if c < "\x80" else c for c in t or "").split()), None] for i, t in enumerate(TEXTS)}
