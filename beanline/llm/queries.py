@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanline.llm import bpe, decision_list, id_files, packing, ppm, simhash, toxicity, url_rules, vector_forest, warc
+from beanline.llm import bpe, curve_shards, decision_list, filter_audit, id_files, lexical_search, packing, ppm, simhash, toxicity, url_rules, vector_forest, warc
 from beanline.llm.runtime import crc_fold, read_table, tokenizer_file
 
 
@@ -99,3 +99,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every text by a model of four fifths of the documents, beside word frequencies."""
     docs, held_out = read_table(spark, folder, "documents"), crc_fold("doc_id", 5) == 1
     return ppm.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts along a curve through source, language and length."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = curve_shards.assign_shards(docs, ["source", "lang", "n_chars"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    judged = filter_audit.judge_rows(read_table(spark, folder, "documents"))
+    return filter_audit.audit_orders(judged, read_table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
