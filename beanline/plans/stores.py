@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.operators import joins
+from beanline.operators.asof import as_of_join
 from beanline.sources.tables import read_table
 
 PAIR_COLUMNS = ("store_id", "name", "capacity", "reading_id", "read_at", "occupants")
@@ -206,3 +207,21 @@ SELECT e.store_id, any_value(s.name) AS name, count(*) AS ratings, avg(rating) A
        avg(CASE WHEN rating = 5 THEN 1.0 ELSE 0.0 END) AS five_star_share
 FROM e LEFT JOIN stores s ON e.store_id = s.store_id GROUP BY e.store_id
 """
+
+
+def order_occupancy_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """How full the store was when each order was placed, from its last reading at or before that instant."""
+    orders = read_table(spark, folder, "coffee_orders").select("entry_id", "store_id", F.timestamp_millis("ts_ms").alias("event_time"))
+    readings = _readings(spark, folder).where("occupants >= 0")
+    seen = as_of_join(orders, readings, "store_id", "event_time", "read_at", ["reading_id"], "reading")
+    load = F.when(F.col("capacity") != 0, F.col("reading.occupants") / F.col("capacity"))
+    return seen.join(_stores(spark, folder), "store_id", "left").select(
+        "entry_id", "store_id", "reading.reading_id", "reading.read_at", "reading.occupants", load.alias("load"))
+
+
+ORDER_OCCUPANCY_AS_OF_SQL = """
+WITH r AS (SELECT DISTINCT ON (store_id, read_at) * FROM occupancy WHERE occupants >= 0 ORDER BY store_id, read_at, reading_id DESC)
+SELECT o.entry_id, o.store_id, r.reading_id, r.read_at, r.occupants, CASE WHEN s.capacity <> 0 THEN r.occupants / s.capacity END AS load
+FROM coffee_orders o ASOF LEFT JOIN r ON o.store_id = r.store_id AND epoch_ms(o.ts_ms) >= r.read_at
+LEFT JOIN stores s ON o.store_id = s.store_id
+"""

@@ -20,10 +20,11 @@ LAYERS = {
     "bronze": "Raw data as landed from streams, files and exports.",
     "silver": "Cleaned and enriched tables built from bronze.",
 }
-# Working databases of the maintenance jobs, kept apart from the layers above.
+# Databases that single jobs make when they need them, beside the layers above.
 WORK_DATABASES = {
     "ops": "Operational copies that maintenance jobs repair or refresh.",
     "lake": "Derived layouts of bronze tables for partition-pruned reads.",
+    "gold": "Published tables for reports and planning, one row per business key.",
 }
 
 
