@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beanline.functions.records import DEFAULT_TOPIC
 from beanline.session import use_utc, work_dir
 from beanline.sources.tables import read_table, stream_path
-from beanline.streaming import frames
+from beanline.streaming import compaction, frames
 
 
 def frame_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +36,11 @@ def order_lake_scan(spark: SparkSession, folder: str) -> DataFrame:
     return frames.read_lake(spark, land_order_frames(spark, folder))
 
 
+def order_lake_compaction(spark: SparkSession, folder: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the landed lake; per date its rows and its files before and after."""
+    return compaction.compact_lake(spark, land_order_frames(spark, folder), target_bytes)
+
+
 def all_channel_orders(spark: SparkSession, folder: str) -> DataFrame:
     """In-store and decoded mobile orders in one history; nothing deduplicated."""
     store = read_table(spark, folder, "coffee_orders").select(

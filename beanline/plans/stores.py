@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.operators import joins
@@ -225,3 +225,41 @@ SELECT o.entry_id, o.store_id, r.reading_id, r.read_at, r.occupants, CASE WHEN s
 FROM coffee_orders o ASOF LEFT JOIN r ON o.store_id = r.store_id AND epoch_ms(o.ts_ms) >= r.read_at
 LEFT JOIN stores s ON o.store_id = s.store_id
 """
+
+
+def store_full_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods during which each store was full, up to its next reading with room.
+
+    A period begins where a full reading follows one with room. Beginnings are counted
+    along each store's readings, hour by hour with a table of the counts of earlier
+    hours, so a busy store is spread over many tasks. Readings with the same count are
+    one period and the time with room after it.
+    """
+    stores = _stores(spark, folder).where("capacity IS NOT NULL").select("store_id", "capacity")
+    readings = _readings(spark, folder).where("occupants >= 0").join(stores, "store_id").select(
+        "*", (F.col("occupants") >= F.col("capacity")).alias("full"), F.date_trunc("hour", "read_at").alias("hour"))
+    within = Window.partitionBy("store_id", "hour").orderBy("read_at", "reading_id")
+    by_hour = Window.partitionBy("store_id").orderBy("hour")
+    starts = F.col("full") & ~F.coalesce("was_full", F.lit(False))
+    # The first reading of an hour follows the last one of the store's hour before.
+    last = readings.groupBy("store_id", "hour").agg(F.max_by("full", F.struct("read_at", "reading_id")).alias("last"))
+    carried = last.select("store_id", "hour", F.lag("last").over(by_hour).alias("carried"))
+    marked = (readings.withColumn("previous", F.lag("full").over(within)).join(carried, ["store_id", "hour"])
+              .withColumn("was_full", F.coalesce("previous", "carried")).withColumn("start", starts.cast("int")))
+    begun = marked.groupBy("store_id", "hour").agg(F.sum("start").alias("n"))
+    before = begun.select("store_id", "hour", F.sum("n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    period = F.sum("start").over(within.rowsBetween(Window.unboundedPreceding, 0)) + F.coalesce("before", F.lit(0))
+    numbered = marked.join(before, ["store_id", "hour"]).withColumn("period", period.cast("int")).where("period > 0")
+    return numbered.groupBy("store_id", "period").agg(
+        F.min(F.when(F.col("full"), F.col("read_at"))).alias("full_from"), F.min(F.when(~F.col("full"), F.col("read_at"))).alias("full_until"),
+        F.count_if("full").alias("readings"), F.max(F.when(F.col("full"), F.col("occupants"))).alias("peak_occupants"))
+
+
+STORE_FULL_PERIODS_SQL = """
+WITH r AS (SELECT o.*, occupants >= capacity AS f FROM occupancy o JOIN stores USING (store_id) WHERE occupants >= 0 AND capacity IS NOT NULL),
+m AS (SELECT *, f AND NOT coalesce(lag(f) OVER w, false) AS s FROM r WINDOW w AS (PARTITION BY store_id ORDER BY read_at, reading_id)),
+n AS (SELECT *, count(*) FILTER (s) OVER (PARTITION BY store_id ORDER BY read_at, reading_id) AS period FROM m)
+SELECT store_id, CAST(period AS INT) AS period, min(read_at) FILTER (f) AS full_from, min(read_at) FILTER (NOT f) AS full_until,
+       count(*) FILTER (f) AS readings, max(occupants) FILTER (f) AS peak_occupants
+FROM n WHERE period > 0 GROUP BY ALL
+"""

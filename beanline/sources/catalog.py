@@ -38,6 +38,15 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists", partition_
     writer.saveAsTable(name)
 
 
+def replace_rows(spark: SparkSession, name: str, folder: str) -> None:
+    """Give a table the rows of the Parquet files in ``folder`` in one step; readers see the old or the new rows.
+
+    The table keeps its definition. Its earlier files stay where they are.
+    """
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
+    spark.catalog.refreshTable(name)
+
+
 def annotate_table(spark: SparkSession, name: str, properties: Mapping[str, str] | None = None,
                    column_comments: Mapping[str, str] | None = None) -> None:
     """Set table properties and per-column comments; repeating it changes nothing."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beanline.functions.records import decode_frames, encode_orders, DEFAULT_TOPIC
+from beanline.streaming.compaction import live_rows
 from beanline.streaming.sinks import drain, start_file_sink, trigger_kind
 
 FRAME_SCHEMA = T.StructType([
@@ -53,8 +56,9 @@ def land_frames(frames_stream: DataFrame, lake: str, quarantine: str, checkpoint
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    """Read the lake back; ``date`` comes from the folder names and filters on it prune folders."""
-    return spark.read.parquet(lake).select(*LAKE_COLUMNS, F.col("date").cast("date"))
+    """Read the lake back, merged files included; ``date`` comes from the folder names and filters on it prune folders."""
+    parts = [part.select(*LAKE_COLUMNS, F.col("date").cast("date")) for part in live_rows(spark, lake)]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def publish_frames(frames: DataFrame, options: dict[str, str] | None = None, folder: str | None = None) -> None:
