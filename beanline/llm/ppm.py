@@ -34,7 +34,8 @@ from beanline.session import stage_table
 
 LONGEST = 6  # bytes of the longest string in the trie: five of context and the one that follows
 SHORT = 3  # bytes of the longest string that every task knows
-GROUP_BITS = 10
+LEAST_GROUPS = 1024
+GROUP_BYTES = 100_000_000  # texts per group of strings; a task holds the strings of one group
 CHUNK_BYTES = 8_000_000  # the larger, the fewer words and strings are in several chunks
 SLICE_BYTES = 500_000
 SORTED_BYTES = 2_000_000
@@ -163,13 +164,22 @@ def _word_hashes(words: list[bytes]) -> list[int]:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64).tolist()
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers' bytes place by place; places that hardly change compress to little."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _pack(strings: np.ndarray) -> bytes:
-    """Ascending numbers as the bytes of their differences, place by place, which compresses well."""
-    return np.diff(strings, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending numbers as their differences."""
+    return _planes(np.diff(strings, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,6 +208,8 @@ def count_endings(strings: np.ndarray, counts: np.ndarray, lengths: range) -> di
 def list_strings(chunks: DataFrame) -> DataFrame:
     """The different strings of each ``chunk`` by ``group``, with their counts in training texts.
 
+    There are the more groups the more text there is.
+
     Group -1 has the counts of the training strings of ``SHORT`` bytes.
     """
 
@@ -212,13 +224,15 @@ def list_strings(chunks: DataFrame) -> DataFrame:
                         _add(parts, found, n * learn)
                 strings, counts = _merge(parts)
                 short, n = count_endings(strings[counts > 0], counts[counts > 0], range(SHORT, SHORT + 1))[SHORT]
-                group = ((strings >> np.uint64(8) & np.uint64((1 << 8 * SHORT) - 1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+                group = ((strings >> np.uint64(8) & np.uint64((1 << 8 * SHORT) - 1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
-                rows = [(-1, _pack(short), n.tobytes())]
-                rows += [(int(group[part[0]]), _pack(strings[part]), counts[part].tobytes()) for part in np.split(order, cuts[1:])]
+                rows = [(-1, _pack(short), _planes(n))]
+                rows += [(int(group[part[0]]), _pack(strings[part]), _planes(counts[part])) for part in np.split(order, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows), [chunk] * len(rows)], (pa.int32(), pa.binary(), pa.binary(), pa.int64()))], ["group", "strings", "counts", "chunk"])
 
+    total = chunks.agg(F.sum(F.octet_length("lines"))).first()[0] or 0
+    bits = max(LEAST_GROUPS - 1, total // GROUP_BYTES).bit_length()
     return stage_table(chunks.select("chunk", "training", "lines").mapInArrow(count, "group int, strings binary, counts binary, chunk bigint"), "lm-strings")
 
 
@@ -228,7 +242,7 @@ def _learn_short(listed: DataFrame) -> ContextTrie:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                yield pa.RecordBatch.from_arrays([pa.array(_unpack(strings).astype(np.int64)), pa.array(np.frombuffer(counts, np.int64))], ["string", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(_unpack(strings).astype(np.int64)), pa.array(_from_planes(counts, np.int64))], ["string", "n"])
 
     rows = listed.where("group = -1").select("strings", "counts").mapInArrow(unpack, "string bigint, n bigint")
     counted = rows.groupBy("string").agg(F.sum("n").alias("n")).toArrow()
@@ -239,41 +253,32 @@ def string_probabilities(chunks: DataFrame) -> DataFrame:
     """For each ``chunk`` and group, the different ``strings`` and the log10 probabilities (``logs``) of their last bytes."""
     listed = list_strings(chunks)
     short = _learn_short(listed)
-    groups = listed.where("group >= 0")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close() -> pa.RecordBatch:
+        def close() -> Iterator[pa.RecordBatch]:
+            """Learn the group's contexts and answer each chunk that asked."""
             strings, counts = _merge(parts)
             trie = ContextTrie(count_endings(strings[counts > 0], counts[counts > 0], range(SHORT + 1, LONGEST + 1)), short)
             logs = trie.log_probability(strings).astype(np.float32)
-            return pa.RecordBatch.from_pylist([{"group": now, "chunk": -1, "strings": _pack(strings), "logs": logs.tobytes()}], schema)
+            for first in range(0, len(asked), 1000):
+                rows = [{"chunk": chunk, "strings": packed, "logs": _planes(logs[np.searchsorted(strings, _unpack(packed))])} for chunk, packed in asked[first:first + 1000]]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-        now, parts = None, []
+        now, parts, asked = None, [], []
         for batch in batches:
-            for group, strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for group, chunk, strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if group != now and parts:
-                    yield close()
-                    parts = []
+                    yield from close()
+                    parts, asked = [], []
                 now = group
-                _add(parts, _unpack(strings), np.frombuffer(counts, np.int64))
+                asked.append((chunk, strings))
+                _add(parts, _unpack(strings), _from_planes(counts, np.int64))
         if parts:
-            yield close()
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for chunk, strings, logs in zip(*(c.to_pylist() for c in batch.columns)):
-                if chunk < 0:  # comes before the chunks of its group
-                    known, values = _unpack(strings), np.frombuffer(logs, np.float32)
-                else:
-                    rows.append({"chunk": chunk, "strings": strings, "logs": values[np.searchsorted(known, _unpack(strings))].tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([f for f in schema if f.name != "group"]))
+            yield from close()
 
-    schema = pa.schema([("group", pa.int32()), ("chunk", pa.int64()), ("strings", pa.binary()), ("logs", pa.binary())])
-    sorted_groups = groups.select("group", "strings", "counts").repartition("group").sortWithinPartitions("group")
-    model = stage_table(sorted_groups.mapInArrow(learn, "group int, chunk bigint, strings binary, logs binary"), "lm-contexts")
-    asked = model.unionByName(groups.select("group", "chunk", "strings", F.lit(None).cast("binary").alias("logs")))
-    return asked.repartition("group").sortWithinPartitions("group", "chunk").select("chunk", "strings", "logs").mapInArrow(answer, "chunk bigint, strings binary, logs binary")
+    schema = pa.schema([("chunk", pa.int64()), ("strings", pa.binary()), ("logs", pa.binary())])
+    groups = listed.where("group >= 0").select("group", "chunk", "strings", "counts").repartition("group").sortWithinPartitions("group")
+    return groups.mapInArrow(learn, "chunk bigint, strings binary, logs binary")
 
 
 def _runs(texts: list[bytes], least: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -327,7 +332,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 hashes, counts = (found.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)) if found is not None else (np.empty(0, np.int64),) * 2
                 distinct = list(dict.fromkeys(lines.split()))
                 known = batch.column(3)[row].values
-                trie = _Table(*(np.concatenate([read(x) for x in known.field(i).to_pylist()]) for i, read in enumerate((_unpack, lambda x: np.frombuffer(x, np.float32)))))
+                trie = _Table(*(np.concatenate([read(x) for x in known.field(i).to_pylist()]) for i, read in enumerate((_unpack, lambda x: _from_planes(x, np.float32)))))
                 order = np.argsort(hashes)
                 count = counts[order][np.searchsorted(hashes[order], np.array(_word_hashes(distinct), np.int64))] if distinct else np.empty(0)
                 weight = dict(zip(distinct, np.log10(count + 0.5).tolist()))
