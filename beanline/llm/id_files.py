@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from beanline.llm.runtime import new_shared_file, open_shared_file, per_worker, text_slices
+from beanline.llm.runtime import new_shared_file, open_shared_file, per_worker, reading_tasks, text_slices
 from beanline.session import stage_table, work_dir
 
 MAGIC = 0x4B4C4249
@@ -314,8 +314,5 @@ def read_ids(folder: str, symbols: int, blocks: DataFrame, key: str = "doc_id")
                     [pa.array([None if k == NO_KEY else k for k in keys.tolist()], pa.int64()), pa.array([start + b for b in begins], pa.int64()), pa.array(lengths.astype(np.int64)), pa.array(texts, pa.binary())],
                     ["key", "start", "n_tokens", "ids"])
 
-    # Rows that name blocks are tiny, so the number of tasks follows the blocks and not the rows' bytes.
-    count = blocks.count()
-    tasks = max(1, min(count, max(3 * blocks.sparkSession.sparkContext.defaultParallelism, count // 64)))
-    spread = placed.repartition(tasks, "file", "offset")
+    spread = placed.repartition(reading_tasks(blocks), "file", "offset")
     return spread.mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids binary").withColumnRenamed("key", key)

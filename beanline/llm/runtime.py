@@ -52,7 +52,18 @@ def shared_file_system(path: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
     if "://" not in path:
         return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+    return pafs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(uri: str) -> str:
+    """The address as Arrow spells it: Spark's names for S3 connectors are unknown to it."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
+def reading_tasks(places: DataFrame) -> int:
+    """Tasks to read what the rows of ``places`` name; the rows are tiny, so their bytes say nothing about the work."""
+    count = places.count()
+    return max(1, min(count, max(3 * places.sparkSession.sparkContext.defaultParallelism, count // 64)))
 
 
 def new_shared_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:

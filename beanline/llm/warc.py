@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beanline.llm.runtime import new_shared_file, open_shared_file
+from beanline.llm.runtime import new_shared_file, open_shared_file, reading_tasks
 from beanline.session import stage_table, work_dir
 
 FRAME_BYTES = 1 << 20
@@ -157,6 +157,7 @@ def read_archives(folder: str, index: DataFrame, key: str = "page_id") -> DataFr
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
-    frames = index.select("file", "frame").distinct().repartition("file", "frame")
+    frames = index.select("file", "frame").distinct()
+    frames = frames.repartition(reading_tasks(frames), "file", "frame")
     read_back = frames.mapInArrow(read, "id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary")
     return read_back.withColumnRenamed("id", key)
