@@ -26,6 +26,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from beanline.session import stage_table
 LONGEST = 6  # bytes of the longest string in the trie: five of context and the one that follows
 SHORT = 3  # bytes of the longest string that every task knows
 LEAST_GROUPS = 1024
-GROUP_BYTES = 100_000_000  # texts per group of strings; a task holds the strings of one group
+GROUP_BYTES = 40_000_000  # compressed texts per group of strings; a task holds the strings of one group
 CHUNK_BYTES = 8_000_000  # the larger, the fewer words and strings are in several chunks
 SLICE_BYTES = 500_000
 SORTED_BYTES = 2_000_000
@@ -132,14 +133,14 @@ def _lines(text: str | None) -> bytes:
 
 
 def stage_chunks(docs: DataFrame, training: Column, key: str, text: str) -> DataFrame:
-    """Texts gathered into chunks of about ``CHUNK_BYTES``, one row each."""
+    """Texts gathered into chunks of about ``CHUNK_BYTES``, one row each; ``lines`` is compressed."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, rows, size = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:
             keys, used, lines = (list(c) for c in zip(*rows))
-            return pa.RecordBatch.from_pylist([{"chunk": (part << 32) + number, "keys": keys, "training": used, "lines": b"".join(lines)}], schema)
+            return pa.RecordBatch.from_pylist([{"chunk": (part << 32) + number, "keys": keys, "training": used, "lines": zstandard.compress(b"".join(lines), 1)}], schema)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -157,11 +158,12 @@ def stage_chunks(docs: DataFrame, training: Column, key: str, text: str) -> Data
 
 
 def _split(lines: bytes) -> list[bytes]:
-    return [line + END for line in lines.split(END)[:-1]]
+    """The texts of a chunk, each with its end mark."""
+    return [line + END for line in zstandard.decompress(lines).split(END)[:-1]]
 
 
-def _word_hashes(words: list[bytes]) -> list[int]:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64).tolist()
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -205,10 +207,10 @@ def count_endings(strings: np.ndarray, counts: np.ndarray, lengths: range) -> di
     return {length: _merge([(strings & np.uint64((1 << 8 * length) - 1), counts)]) for length in lengths}
 
 
-def list_strings(chunks: DataFrame) -> DataFrame:
+def list_strings(chunks: DataFrame, bits: int) -> DataFrame:
     """The different strings of each ``chunk`` by ``group``, with their counts in training texts.
 
-    There are the more groups the more text there is.
+    There are two to the power of ``bits`` groups.
 
     Group -1 has the counts of the training strings of ``SHORT`` bytes.
     """
@@ -231,11 +233,29 @@ def list_strings(chunks: DataFrame) -> DataFrame:
                 rows += [(int(group[part[0]]), _pack(strings[part]), _planes(counts[part])) for part in np.split(order, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows), [chunk] * len(rows)], (pa.int32(), pa.binary(), pa.binary(), pa.int64()))], ["group", "strings", "counts", "chunk"])
 
-    total = chunks.agg(F.sum(F.octet_length("lines"))).first()[0] or 0
-    bits = max(LEAST_GROUPS - 1, total // GROUP_BYTES).bit_length()
     return stage_table(chunks.select("chunk", "training", "lines").mapInArrow(count, "group int, strings binary, counts binary, chunk bigint"), "lm-strings")
 
 
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, bytes]], np.ndarray, np.ndarray]]:
+    """From sorted rows of group, chunk, numbers and counts: each group, its chunks with their numbers, and all numbers with their summed counts."""
+    now, parts, asked = None, [], []
+    for batch in batches:
+        for group, chunk, numbers, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if group != now and parts:
+                yield now, asked, *_merge(parts)
+                parts, asked = [], []
+            now = group
+            asked.append((chunk, numbers))
+            _add(parts, _unpack(numbers), _from_planes(counts, np.int64))
+    if parts:
+        yield now, asked, *_merge(parts)
+
+
+def _group_bits(chunks: DataFrame) -> int:
+    total = chunks.agg(F.sum(F.octet_length("lines"))).first()[0] or 0
+    return max(LEAST_GROUPS - 1, total // GROUP_BYTES).bit_length()
+
+
 def _learn_short(listed: DataFrame) -> ContextTrie:
     """The trie of the strings of up to ``SHORT`` bytes."""
 
@@ -249,38 +269,61 @@ def _learn_short(listed: DataFrame) -> ContextTrie:
     return ContextTrie(count_endings(counted.column("string").to_numpy().astype(np.uint64), counted.column("n").to_numpy(), range(1, SHORT + 1)))
 
 
-def string_probabilities(chunks: DataFrame) -> DataFrame:
+def string_probabilities(chunks: DataFrame, bits: int) -> DataFrame:
     """For each ``chunk`` and group, the different ``strings`` and the log10 probabilities (``logs``) of their last bytes."""
-    listed = list_strings(chunks)
+    listed = list_strings(chunks, bits)
     short = _learn_short(listed)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close() -> Iterator[pa.RecordBatch]:
-            """Learn the group's contexts and answer each chunk that asked."""
-            strings, counts = _merge(parts)
+        for _, asked, strings, counts in _by_group(batches):
             trie = ContextTrie(count_endings(strings[counts > 0], counts[counts > 0], range(SHORT + 1, LONGEST + 1)), short)
             logs = trie.log_probability(strings).astype(np.float32)
             for first in range(0, len(asked), 1000):
                 rows = [{"chunk": chunk, "strings": packed, "logs": _planes(logs[np.searchsorted(strings, _unpack(packed))])} for chunk, packed in asked[first:first + 1000]]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-        now, parts, asked = None, [], []
-        for batch in batches:
-            for group, chunk, strings, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if group != now and parts:
-                    yield from close()
-                    parts, asked = [], []
-                now = group
-                asked.append((chunk, strings))
-                _add(parts, _unpack(strings), _from_planes(counts, np.int64))
-        if parts:
-            yield from close()
-
     schema = pa.schema([("chunk", pa.int64()), ("strings", pa.binary()), ("logs", pa.binary())])
     groups = listed.where("group >= 0").select("group", "chunk", "strings", "counts").repartition("group").sortWithinPartitions("group")
     return groups.mapInArrow(learn, "chunk bigint, strings binary, logs binary")
 
 
+def word_counts(chunks: DataFrame, bits: int) -> DataFrame:
+    """For each ``chunk`` and ``group`` the corpus ``counts`` of the chunk's different words, by ascending hash.
+
+    Rows of chunk -1 have the group's training ``tokens`` and ``kinds`` of words.
+    """
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                chunk, used, lines = (c[row].as_py() for c in batch.columns)
+                counts: Counter[bytes] = Counter()
+                others: dict[bytes, None] = {}
+                for line, learn in zip(_split(lines), used):
+                    if learn:
+                        counts.update(line.split())
+                    else:
+                        others.update(dict.fromkeys(line.split()))
+                words = list(dict.fromkeys([*counts, *others]))
+                if not words:
+                    continue
+                hashes, place = np.unique(_word_hashes(words), return_inverse=True)
+                n = np.bincount(place, [counts[w] for w in words]).astype(np.int64)
+                group = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                ends = [*np.flatnonzero(np.diff(group)) + 1, len(group)]
+                rows = [{"group": int(group[a]), "chunk": chunk, "words": _pack(hashes[a:b]), "counts": _planes(n[a:b])} for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([("group", pa.int32()), ("chunk", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, asked, words, counts in _by_group(batches):
+            rows = [{"chunk": -1, "tokens": int(counts.sum()), "kinds": int((counts > 0).sum())}]
+            rows += [{"chunk": chunk, "group": group, "counts": _planes(counts[np.searchsorted(words, _unpack(packed))])} for chunk, packed in asked]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("chunk", pa.int64()), ("group", pa.int32()), ("counts", pa.binary()), ("tokens", pa.int64()), ("kinds", pa.int64())]))
+
+    listed = chunks.select("chunk", "training", "lines").mapInArrow(list_words, "group int, chunk bigint, words binary, counts binary")
+    return stage_table(listed.repartition("group").sortWithinPartitions("group").mapInArrow(count, "chunk bigint, group int, counts binary, tokens bigint, kinds bigint"), "lm-counts")
+
+
 def _runs(texts: list[bytes], least: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     run, size = [], 0
     for text in texts:
@@ -299,26 +342,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     ``training`` tells which rows to learn from. A text's tokens are its words and its end.
     """
     chunks = stage_chunks(docs, training, key, text)
-    strings = string_probabilities(chunks)
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                chunk, used, lines = (c[row].as_py() for c in batch.columns)
-                counts: Counter[bytes] = Counter()
-                others: dict[bytes, None] = {}
-                for line, learn in zip(_split(lines), used):
-                    if learn:
-                        counts.update(line.split())
-                    else:
-                        others.update(dict.fromkeys(line.split()))
-                words = list(dict.fromkeys([*counts, *others]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_word_hashes(words), pa.int64()), pa.array([chunk] * len(words), pa.int64()), pa.array([counts[w] for w in words], pa.int64())], ["word", "chunk", "n"])
-
-    words = stage_table(chunks.select("chunk", "training", "lines").mapInArrow(list_words, "word bigint, chunk bigint, n bigint"), "lm-words")
-    counts = stage_table(words.groupBy("word").agg(F.sum("n").alias("count")), "lm-counts")
-    tokens, kinds = counts.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    bits = _group_bits(chunks)
+    strings = string_probabilities(chunks, bits)
+    counted = word_counts(chunks, bits)
+    tokens, kinds = counted.where("chunk = -1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds")]).first()
     texts = chunks.select(F.explode("training").alias("used")).where("used").count()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
     whole = log10(tokens + 0.5 * (kinds + 1))
@@ -328,17 +355,19 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         for batch in batches:
             for row in range(len(batch)):
                 keys, lines = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                found = batch.column(2)[row].values
-                hashes, counts = (found.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)) if found is not None else (np.empty(0, np.int64),) * 2
-                distinct = list(dict.fromkeys(lines.split()))
+                found = batch.column(2)[row].as_py() or []
+                texts_here = _split(lines)
+                distinct = list(dict.fromkeys(word for line in texts_here for word in line.split()))
                 known = batch.column(3)[row].values
                 trie = _Table(*(np.concatenate([read(x) for x in known.field(i).to_pylist()]) for i, read in enumerate((_unpack, lambda x: _from_planes(x, np.float32)))))
-                order = np.argsort(hashes)
-                count = counts[order][np.searchsorted(hashes[order], np.array(_word_hashes(distinct), np.int64))] if distinct else np.empty(0)
+                count = np.empty(0)
+                if distinct:
+                    place = np.unique(_word_hashes(distinct), return_inverse=True)[1]
+                    count = np.concatenate([_from_planes(f["counts"], np.int64) for f in sorted(found, key=lambda f: f["group"])])[place]
                 weight = dict(zip(distinct, np.log10(count + 0.5).tolist()))
                 unseen = {w for w, c in zip(distinct, count.tolist()) if not c}
                 columns: list[list] = [[], [], [], []]
-                for run in _runs(_split(lines)):
+                for run in _runs(texts_here):
                     logs = np.cumsum(np.concatenate([[0.0], trie.find(_strings(run))]))
                     at = 0
                     for line in run:
@@ -351,7 +380,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                             column.append(value)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([keys, *columns], (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["key", "n_tokens", "n_known", "base_score", "score"])
 
-    of_chunk = words.join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("word", "count")).alias("words"))  # the words of one chunk
+    of_chunk = counted.where("chunk >= 0").groupBy("chunk").agg(F.collect_list(F.struct("group", "counts")).alias("words"))  # the words of one chunk
     strings = strings.groupBy("chunk").agg(F.collect_list(F.struct("strings", "logs")).alias("strings"))  # those of one chunk
     scored = chunks.join(of_chunk, "chunk", "left").join(strings, "chunk").select("keys", "lines", "words", "strings").mapInArrow(score, "key bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
