@@ -4,16 +4,18 @@ The order message has six fields, by field number:
 1 ``timestamp`` uint64 epoch ms, 2 ``order_id`` string, 3 ``store_id`` string,
 4 ``customer_id`` string, 5 ``num_items`` uint32, 6 ``price`` float.
 
-Decoding and encoding run in Arrow batches inside Spark tasks (``mapInArrow``);
-only the per-message codec call is Python. The message class is rebuilt from
-its descriptor in each worker, so nothing but plain data is shipped.
+Decoding and encoding run inside Spark tasks (``mapInArrow``) on whole Arrow batches.
+Only messages that are damaged or oddly laid out go through the message class, which
+each worker rebuilds from its descriptor, so nothing but plain data is shipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,9 @@ ORDER_FIELDS = (
     (6, "price", "float"),
 )
 
+# How each kind of field is laid out in the bytes: variable-length number, text with its length, four bytes.
+WIRE_TYPES = {"uint64": 0, "uint32": 0, "string": 2, "float": 5}
+
 ORDER_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()),
     T.StructField("order_id", T.StringType()),
@@ -90,6 +95,73 @@ def decode_value(value: bytes | None, message_class=None):
     ), None
 
 
+def _varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variable-length numbers that begin at ``at``, and where each ends (-1 if it never does)."""
+    value, end, going = np.zeros(len(at), np.uint64), np.full(len(at), -1), np.ones(len(at), bool)
+    for k in range(10):
+        byte = data[np.minimum(at + k, len(data) - 1)]
+        value[going] |= (byte[going] & 0x7F).astype(np.uint64) << np.uint64(7 * k)
+        end[going & (byte < 0x80)] = k
+        going &= byte >= 0x80
+    return value, np.where(end < 0, -1, at + end + 1)
+
+
+def decode_values(values: pa.Array) -> list[pa.Array]:
+    """The six fields and the error text of a batch of messages.
+
+    Messages as encoders write them (fields in order, each once, ASCII text) are decoded
+    all at once, field by field. Only the others go through the message class.
+    """
+    values = values.cast(pa.large_binary())
+    rows, data = len(values), np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + rows + 1]
+    data = np.concatenate([data, np.zeros(16, np.uint8)])
+    at, ends, plain = ends[:-1].copy(), ends[1:], values.is_valid().to_numpy(zero_copy_only=False).copy()
+    found: dict[str, np.ndarray | tuple[np.ndarray, np.ndarray]] = {}
+    for number, name, kind in ORDER_FIELDS:
+        held = np.flatnonzero(plain & (at < ends) & (data[at] == (number << 3 | WIRE_TYPES[kind])))
+        start = at[held] + 1
+        if kind == "float":
+            found[name] = np.zeros(rows, np.float32)
+            found[name][held] = data[np.minimum(start[:, None] + np.arange(4), len(data) - 1)].copy().view(np.float32).ravel()
+            at[held] = start + 4
+            continue
+        value, end = _varints(data, start)
+        plain[held[end < 0]] = False
+        if kind == "string":
+            length = np.minimum(value, len(data)).astype(np.int64)
+            found[name] = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
+            found[name][0][held], found[name][1][held] = end, length
+            end = end + length
+        else:
+            found[name] = np.zeros(rows, np.uint64)
+            found[name][held] = value
+        at[held] = np.minimum(end, len(data) - 1)
+    plain &= at == ends
+
+    columns = []
+    for _, name, kind in ORDER_FIELDS:
+        if kind == "string":
+            start, length = found[name][0], np.where(plain, found[name][1], 0)
+            offsets = np.concatenate([[0], np.cumsum(length)])
+            text = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)]
+            plain[np.searchsorted(offsets, np.flatnonzero(text >= 0x80), side="right") - 1] = False
+            text[text >= 0x80] = 0x3F  # replaced below with the rest of the row
+            columns.append(pa.Array.from_buffers(pa.large_string(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(text)]).cast(pa.string()))
+        elif kind == "float":
+            columns.append(pa.array(found[name]))
+        else:
+            columns.append(pa.array(found[name].view(np.int64) if kind == "uint64" else found[name].astype(np.uint32).view(np.int32)))
+    columns.append(pa.nulls(rows, pa.string()))
+    others = np.flatnonzero(~plain)
+    if len(others):
+        message_class = order_message_class()
+        decoded = [decode_value(values[int(i)].as_py(), message_class) for i in others]
+        cells = zip(*[(*(fields or (None,) * 6), error) for fields, error in decoded])
+        columns = [pc.replace_with_mask(c, pa.array(~plain), pa.array(x, c.type)) for c, x in zip(columns, cells)]
+    return columns
+
+
 def decode_frames(frames: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode the ``value`` bytes of each frame into the six order columns.
 
@@ -109,21 +181,8 @@ def decode_frames(frames: DataFrame, value_col: str = "value", keep: tuple[str,
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cls = order_message_class()
         for batch in batches:
-            values = batch.column("__value").to_pylist()
-            cols: list[list] = [[] for _ in range(7)]
-            for v in values:
-                fields, err = decode_value(v, cls)
-                if fields is None:
-                    for c in cols[:6]:
-                        c.append(None)
-                else:
-                    for c, x in zip(cols[:6], fields):
-                        c.append(x)
-                cols[6].append(err)
-            arrays = [batch.column(name) for name in keep]
-            arrays += [pa.array(c, type=t) for c, t in zip(cols, [f.type for f in arrow_out][len(keep):])]
+            arrays = [*(batch.column(name) for name in keep), *decode_values(batch.column("__value"))]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
 
     return src.mapInArrow(run, out_schema)
@@ -143,22 +202,38 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported pass-through column type {dt}")
 
 
-def encode_value(timestamp, order_id, store_id, customer_id, num_items, price, message_class=None) -> bytes:
-    """Encode one order; null, 0 and empty fields are left out of the bytes."""
-    msg = (message_class or order_message_class())()
-    if timestamp:
-        msg.timestamp = timestamp % (1 << 64)
-    if order_id:
-        msg.order_id = order_id
-    if store_id:
-        msg.store_id = store_id
-    if customer_id:
-        msg.customer_id = customer_id
-    if num_items:
-        msg.num_items = num_items % (1 << 32)
-    if price:
-        msg.price = price
-    return msg.SerializeToString()
+def _ragged(cells: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The first ``lengths`` bytes of each row as one binary value."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    data = cells[np.arange(cells.shape[1]) < lengths[:, None]]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _tagged_varints(tag: int, values: np.ndarray) -> pa.Array:
+    """The field's tag and number in as few bytes as it needs; nothing for 0."""
+    shifted = values[:, None] >> (np.arange(10, dtype=np.uint64) * np.uint64(7))
+    size = (shifted > 0).sum(axis=1)
+    cells = (shifted & np.uint64(0x7F)).astype(np.uint8) | (np.arange(10) < size[:, None] - 1).astype(np.uint8) << 7
+    return _ragged(np.concatenate([np.full((len(values), 1), tag, np.uint8), cells], axis=1), np.where(size > 0, size + 1, 0))
+
+
+def encode_values(columns: dict[str, pa.Array]) -> pa.Array:
+    """A batch of orders as messages; null, 0 and empty fields are left out of the bytes."""
+    parts = []
+    for number, name, kind in ORDER_FIELDS:
+        tag, column = number << 3 | WIRE_TYPES[kind], columns[name]
+        if kind == "string":
+            text = column.cast(pa.large_binary()).fill_null(b"")
+            parts += [_tagged_varints(tag, pc.binary_length(text).to_numpy().astype(np.uint64)), text]
+        elif kind == "float":
+            values = column.cast(pa.float32()).fill_null(0).to_numpy(zero_copy_only=False)
+            cells = np.concatenate([np.full((len(values), 1), tag, np.uint8), values.copy().view(np.uint8).reshape(-1, 4)], axis=1)
+            parts.append(_ragged(cells, np.where(values != 0, 5, 0)))
+        else:
+            signed, unsigned = (np.int64, np.uint64) if kind == "uint64" else (np.int32, np.uint32)
+            values = column.fill_null(0).to_numpy(zero_copy_only=False).astype(signed).view(unsigned)
+            parts.append(_tagged_varints(tag, values.astype(np.uint64)))
+    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
 def encode_orders(orders: DataFrame, topic: str = DEFAULT_TOPIC, key_col: str = "order_id",
@@ -179,16 +254,9 @@ def encode_orders(orders: DataFrame, topic: str = DEFAULT_TOPIC, key_col: str =
                            pa.field("topic", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cls = order_message_class()
         for batch in batches:
-            keys = batch.column("__key").to_pylist()
-            cols = [batch.column(name).to_pylist() for _, name, _ in ORDER_FIELDS]
-            values = [encode_value(*row, message_class=cls) for row in zip(*cols)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([None if k is None else k.encode("utf-8") for k in keys], type=pa.binary()),
-                pa.array(values, type=pa.binary()),
-                pa.array([topic] * len(values), type=pa.string()),
-            ], schema=arrow_out)
+            values = encode_values({name: batch.column(name) for _, name, _ in ORDER_FIELDS})
+            yield pa.RecordBatch.from_arrays([batch.column("__key").cast(pa.binary()), values, pa.array([topic] * len(values), pa.string())], schema=arrow_out)
 
     return src.mapInArrow(run, out_schema)
 

@@ -7,9 +7,9 @@ watermark (its ``ts + delay > W``). Everything else is kept, so an id seen
 again long after its event time, or reused for a later order, is kept again.
 
 Like the window jobs, each micro-batch is evaluated per row through
-``foreachBatch``; the only facts carried between batches are each batch's
-greatest event time and the kept rows, of which only those still within the
-watermark are read back.
+``foreachBatch``. A batch reads two facts from the one before it: the greatest event
+time, and the ids whose last kept row is still within the watermark. Expired ids are
+dropped from what the next batch gets, and older facts are removed.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 
 from beanline.operators.arrival import prior_max
 from beanline.operators.dedupe import ARRIVAL_ORDER
+from beanline.streaming.folders import BatchFolders
 from beanline.streaming.revenue import ORDER_STREAM_SCHEMA, duration_ms
 from beanline.streaming.sinks import apply_trigger, drain
 
 OUTPUT_COLUMNS = ("entry_id", "ts_ms", "order_id", "store_id", "num_items", "price")
-_MARK_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
+_GREATEST_SCHEMA = T.StructType([T.StructField("ts_ms", T.LongType())])
+_LIVE_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("last_ts", T.LongType())])
 
 
 def keep_within_watermark(rows: DataFrame, remembered: DataFrame, delay_ms: int) -> DataFrame:
@@ -54,43 +56,35 @@ def keep_within_watermark(rows: DataFrame, remembered: DataFrame, delay_ms: int)
 
 class DedupeWithinWatermarkJob:
     def __init__(self, base: str, delay: str = "5 minutes"):
-        self.base = base.rstrip("/")
+        self.folders = BatchFolders(base)
         self.delay_ms = duration_ms(delay)
 
-    def _path(self, kind: str, batch_id: int | None = None) -> str:
-        return f"{self.base}/{kind}" + ("" if batch_id is None else f"/batch_id={batch_id}")
-
     def prepare(self, spark: SparkSession) -> None:
-        spark.createDataFrame([], _MARK_SCHEMA).write.mode("overwrite").parquet(self._path("marks", -1))
-        empty = spark.createDataFrame([], ORDER_STREAM_SCHEMA).select(*OUTPUT_COLUMNS)
-        empty.write.mode("overwrite").parquet(self._path("kept", -1))
-
-    def _read(self, spark: SparkSession, kind: str, schema: T.StructType, upto: int) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(full).parquet(self._path(kind)).where(F.col("batch_id") <= upto)
+        for kind, schema in (("greatest", _GREATEST_SCHEMA), ("live", _LIVE_SCHEMA)):
+            self.folders.write(spark.createDataFrame([], schema), kind, -1)
+        self.folders.write(spark.createDataFrame([], ORDER_STREAM_SCHEMA).select(*OUTPUT_COLUMNS), "kept", -1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*(f.name for f in ORDER_STREAM_SCHEMA.fields))
-        m_prev = self._read(spark, "marks", _MARK_SCHEMA, batch_id - 1).agg(F.max("max_ts")).first()[0]
-        m_batch = rows.agg(F.max("ts_ms")).first()[0]
-        spark.createDataFrame([(m_batch,)], _MARK_SCHEMA).write.mode("overwrite").parquet(
-            self._path("marks", batch_id))
-        if m_batch is None:
-            spark.createDataFrame([], ORDER_STREAM_SCHEMA).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(
-                self._path("kept", batch_id))
-            return
+        rows = batch.select(*(f.name for f in ORDER_STREAM_SCHEMA.fields)).persist()
+        before = self.folders.read(spark, "greatest", _GREATEST_SCHEMA, batch_id - 1).first()
+        m_prev, m_batch = before and before.ts_ms, rows.agg(F.max("ts_ms")).first()[0]
+        greatest = max((m for m in (m_prev, m_batch) if m is not None), default=None)
         scanned = prior_max(rows, "ts_ms", ARRIVAL_ORDER, "__prior")
         prior = F.greatest(F.col("__prior"), F.lit(m_prev).cast("bigint"))
-        marked = scanned.withColumn("__w", prior - F.lit(self.delay_ms))
-        kept_schema = T.StructType([ORDER_STREAM_SCHEMA[c] for c in OUTPUT_COLUMNS])
-        earlier = self._read(spark, "kept", kept_schema, batch_id - 1)
-        if m_prev is not None:
-            # Only ids kept within the watermark can still block a row.
-            earlier = earlier.where(F.col("ts_ms") + F.lit(self.delay_ms) > F.lit(m_prev - self.delay_ms))
-        remembered = earlier.groupBy("order_id").agg(F.max("ts_ms").alias("last_ts"))
-        kept = keep_within_watermark(marked, remembered, self.delay_ms)
-        kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(self._path("kept", batch_id))
+        live = self.folders.read(spark, "live", _LIVE_SCHEMA, batch_id - 1)
+        kept = keep_within_watermark(scanned.withColumn("__w", prior - F.lit(self.delay_ms)), live, self.delay_ms).select(*OUTPUT_COLUMNS).persist()
+        self.folders.write(kept, "kept", batch_id)
+        last = live.unionByName(kept.select("order_id", F.col("ts_ms").alias("last_ts"))).groupBy("order_id").agg(F.max("last_ts").alias("last_ts"))
+        if greatest is not None:
+            # Only these can still block a row.
+            last = last.where(F.col("last_ts") + self.delay_ms > greatest - self.delay_ms)
+        self.folders.write(last, "live", batch_id)
+        self.folders.write(spark.createDataFrame([(greatest,)], _GREATEST_SCHEMA), "greatest", batch_id)
+        for kind in ("greatest", "live"):
+            self.folders.drop_superseded(spark, kind, batch_id)
+        kept.unpersist()
+        rows.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, trigger: str = "available_now") -> None:
         self.prepare(stream.sparkSession)
@@ -98,4 +92,4 @@ class DedupeWithinWatermarkJob:
         drain(apply_trigger(writer, trigger).start())
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._path("kept")).drop("batch_id")
+        return spark.read.parquet(self.folders.path("kept")).drop("batch_id")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beanline.functions.records import decode_frames, decode_value, encode_orders, encode_value
+from beanline.functions.records import decode_frames, decode_value, decode_values, encode_orders, encode_values, order_message_class
 from beanline.plans import frames as frame_jobs
 from beanline.sources.tables import read_table
 
@@ -76,6 +78,35 @@ def independent_decode(data: bytes):
     return out
 
 
+def encode_value(*row) -> bytes:
+    kinds = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.float32())
+    names = ("timestamp", "order_id", "store_id", "customer_id", "num_items", "price")
+    return encode_values({n: pa.array([x], t) for n, x, t in zip(names, row, kinds)})[0].as_py()
+
+
+def test_batches_match_the_message_class():
+    """Random orders, and their bytes cut, changed and put together, made up for the test."""
+    rng = random.Random(4)
+    texts = [None, "", "a", "o" * 127, "o" * 128, "é漢", "cus123", "x" * 20_000]
+    rows = [(rng.choice([None, 0, 1, 127, 128, 1 << 40, (1 << 63) - 1, -1, -(1 << 63)]), *(rng.choice(texts) for _ in range(3)),
+             rng.choice([None, 0, 5, 300, -1, 2 ** 31 - 1]), rng.choice([None, 0.0, 4.5, -2.25, float("inf")])) for _ in range(400)]
+    columns = dict(zip(("timestamp", "order_id", "store_id", "customer_id", "num_items", "price"),
+                       (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.float32())))))
+    encoded = encode_values(columns).to_pylist()
+    for row, value in zip(rows, encoded):
+        message = order_message_class()(timestamp=(row[0] or 0) % (1 << 64), order_id=row[1] or "", store_id=row[2] or "", customer_id=row[3] or "",
+                                        num_items=(row[4] or 0) % (1 << 32), price=row[5] or 0.0)
+        assert value == message.SerializeToString()
+    values = [None, b"", *encoded]
+    for value in encoded:
+        at = rng.randrange(len(value) + 1)
+        values += [value[:at], value[at:], value + rng.choice(encoded), value[:at] + bytes([rng.randrange(256)]) + value[at + 1:], rng.randbytes(rng.randrange(20))]
+    for part in (pa.array(values, pa.binary()), pa.array(values, pa.binary())[3:700], pa.array([], pa.binary())):
+        got = list(zip(*(c.to_pylist() for c in decode_values(part))))
+        want = [decode_value(v) for v in part.to_pylist()]
+        assert repr(got) == repr([(*(fields or (None,) * 6), error) for fields, error in want])
+
+
 def test_known_bytes_decode():
     # Field 1 varint 1625766472513, strings ord126 / st1 / ca183, 5 = 6, 6 = 48.0f.
     msg = encode_value(1625766472513, "ord126", "st1", "ca183", 6, 48.0)
