@@ -1,22 +1,23 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the beginnings of their words, which also match inflected and
-joined forms. Of these terms the model keeps those that are much more common in
-toxic examples, beyond what chance explains. A text's neighbours are the examples with the greatest exact TF-IDF
-cosine over the kept terms and one constant component, ``REST``, which stands for the
-rest of the text: without it the number of hits would not count where the same terms
-always occur together. They are found in an inverted index whose examples lie in
+Texts are compared by their words, each taken by its beginning, which also matches
+inflected and joined forms; writing without spaces is read at every character. Terms
+that are much more common in toxic examples, beyond what chance explains, have a
+component each in the TF-IDF vectors. All other terms together have one, as long as if
+each of them counted once, so what matters is how large a part of the whole text the
+telling terms are. A text's neighbours are the examples with the greatest exact cosine.
+They are found in an inverted index whose examples lie in
 blocks: the largest weight of each term in a block bounds every cosine there, and
 blocks are opened from the highest bound down until no closed block can hold a
 nearer example. Neighbours vote with their cosine as weight. The nearest ``NEIGHBOURS``
-vote, and with them all examples as near as the last of these. Examples with the same
-terms are one entry of the index.
+vote, and with them all examples as near as the last of these. Examples with equal
+vectors are one entry of the index.
 
 The model is fitted on at most ``TRAINING_ROWS`` labelled rows, taken in the order of
 a hash of their ids, so it stays small enough to be sent to every task.
 
-Null and empty texts, and texts without a kept term, get the rate of toxic examples
-among those without a kept term. Without labelled rows every score is zero. Repeated
+Null and empty texts, and texts without a telling term, get the rate of toxic examples
+among those without one. Without labelled rows every score is zero. Repeated
 rows are scored each. Label rows without a label or text are not used.
 """
 
@@ -38,27 +39,29 @@ LEAST_SURPRISE = 6.0
 LEAST_LIFT = 4.0
 NEIGHBOURS = 15
 BLOCK = 64
-REST = 5.0
+LONG_WORD = 30  # more characters than this are a text without spaces
 SAME = 1e-9  # cosines that differ by less are equal but for rounding
 
 
 def terms(text: str | None) -> list[str]:
-    """The first four and the first six characters of every word, in lower case."""
+    """The first four and six characters of every word, in lower case; a very long word counts as one from each of its characters on."""
     words = (text or "").lower().split()
+    words += [w[i:i + 6] for w in words if len(w) > LONG_WORD for i in range(1, len(w) - 3)]
     return [w[:4] for w in words] + [w[:6] for w in words if len(w) > 4]
 
 
 class NearestExamples:
     """TF-IDF vectors of labelled examples in a block-max inverted index."""
 
-    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], rest_rate: float) -> None:
+    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, dict[str, int], int]], rest_rate: float) -> None:
+        """``examples`` have id, label, counts of terms in ``weights`` and the number of other terms."""
         self.number = {term: i for i, term in enumerate(weights)}
         self.idf = np.array(list(weights.values()), np.float64)
         self.rest_rate = rest_rate
         alike: dict[tuple, list[tuple[int, int]]] = {}
-        for key, toxic, counts in examples:
-            alike.setdefault(tuple(sorted(counts.items())), []).append((key, toxic))
-        vectors, members = [self.vector(dict(counts)) for counts in alike], list(alike.values())
+        for key, toxic, counts, others in examples:
+            alike.setdefault((tuple(sorted(counts.items())), others), []).append((key, toxic))
+        vectors, members = [self.vector(dict(counts), others) for counts, others in alike], list(alike.values())
         # Examples with like terms share blocks, which keeps the bounds of other blocks low.
         order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1][:-1])]), members[i][0][0]))
         self.ids = [[key for key, _ in members[i]] for i in order]
@@ -75,16 +78,16 @@ class NearestExamples:
         lists = columns[by_list] * max(blocks, 1) + self.rows // BLOCK
         self.starts = np.searchsorted(lists, np.arange((len(weights) + 1) * max(blocks, 1) + 1))
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, counts: dict[str, int], others: int) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length TF-IDF weights; the last is the rest of the text."""
         numbers = np.array([self.number[t] for t in counts], np.int64)
-        weights = np.array([1 + np.log(n) for n in counts.values()]) * self.idf[numbers]
-        numbers, weights = np.append(numbers, len(self.idf)), np.append(weights, REST)
+        weights = np.array(list(counts.values()), np.float64) * self.idf[numbers]
+        numbers, weights = np.append(numbers, len(self.idf)), np.append(weights, np.sqrt(1 + others))
         return numbers, weights / np.sqrt((weights ** 2).sum())
 
-    def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, counts: dict[str, int], others: int, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the entries with the ``k`` nearest examples and all that tie with the last, nearest first."""
-        numbers, weights = self.vector(counts)
+        numbers, weights = self.vector(counts, others)
         bounds = weights @ self.block_max[numbers]
         places, cosines, last = np.empty(0, np.int64), np.empty(0), 0.0
         for block in np.argsort(-bounds, kind="stable").tolist():
@@ -107,8 +110,9 @@ class NearestExamples:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Share of toxic votes (0 to 1) and the ids of the nearest examples."""
-        counts = Counter(t for t in terms(text) if t in self.number)
-        places, cosines = self.nearest(counts) if counts and len(self.ids) else ([], [])
+        found = terms(text)
+        counts = Counter(t for t in found if t in self.number)
+        places, cosines = self.nearest(counts, len(found) - counts.total()) if counts and len(self.ids) else ([], [])
         if not len(places):
             return self.rest_rate, []
         # Half a vote for the rate elsewhere keeps a few faint neighbours from deciding alone.
@@ -151,11 +155,13 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: s
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(t for t in terms(text) if t in weights) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([list(c.items()) for c in found], pa.map_(pa.string(), pa.int64()))], ["id", "toxic", "terms"])
+            found = [terms(text) for text in batch.column(1).to_pylist()]
+            known = [Counter(t for t in f if t in weights) for f in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([list(c.items()) for c in known], pa.map_(pa.string(), pa.int64())),
+                                              pa.array([len(f) - c.total() for f, c in zip(found, known)], pa.int64())], ["id", "toxic", "terms", "others"])
 
-    rows = train.select("id", "text", "toxic").mapInArrow(vectors, "id bigint, toxic int, terms map<string,bigint>").collect()  # at most TRAINING_ROWS
-    with_terms = sorted(((r["id"], r["toxic"], r["terms"]) for r in rows if r["terms"]), key=lambda r: r[0])
+    rows = train.select("id", "text", "toxic").mapInArrow(vectors, "id bigint, toxic int, terms map<string,bigint>, others bigint").collect()  # at most TRAINING_ROWS
+    with_terms = sorted(((r["id"], r["toxic"], r["terms"], r["others"]) for r in rows if r["terms"]), key=lambda r: r[0])
     without = [r["toxic"] for r in rows if not r["terms"]]
     return NearestExamples(weights, with_terms, (sum(without) + 0.5 * bad / total) / (len(without) + 0.5))
 

@@ -110,17 +110,39 @@ def test_toxicity_on_held_out_rows(spark, docs):
 
 
 def test_all_examples_that_tie_vote():
-    examples = [(i, int(i < 12), {"vile": 1}) for i in range(40)]
+    examples = [(i, int(i < 12), {"vile": 1}, 0) for i in range(40)]
     score, evidence = toxicity.NearestExamples({"vile": 2.0}, examples, 0.0).score("vile")
     assert math.isclose(score, 12 / 40.5, rel_tol=0.02) and sorted(evidence) == list(range(40))
 
 
 def test_the_number_of_hits_counts():
-    examples = [(i, i % 2, {"vile": 8 if i % 2 else 1}) for i in range(60)]
+    examples = [(i, i % 2, {"vile": 8 if i % 2 else 1}, 0) for i in range(60)]
     model = toxicity.NearestExamples({"vile": 3.0}, examples, 0.0)
     assert model.score("vile")[0] < 0.1 and model.score("vile " * 8)[0] > 0.9
 
 
+def test_block_search_finds_what_a_full_scan_finds():
+    random = np.random.default_rng(8)
+    weights = {f"t{i}": float(w) for i, w in enumerate(random.uniform(1, 6, 40))}
+    def text():
+        return {f"t{i}": int(random.integers(1, 9)) for i in random.choice(40, random.integers(1, 6), replace=False)}, int(random.integers(0, 500))
+    model = toxicity.NearestExamples(weights, [(i, i % 2, *text()) for i in range(2000)], 0.1)
+    rows = np.zeros((len(model.ids), 41))
+    rows[model.rows, np.repeat(np.arange(41), np.diff(model.starts).reshape(41, -1).sum(axis=1))] = model.values
+    for _ in range(50):
+        counts, others = text()
+        numbers, values = model.vector(counts, others)
+        cosines = rows[:, numbers] @ values
+        places, found = model.nearest(counts, others)
+        assert np.allclose(found, np.sort(cosines)[::-1][:len(found)]) and model.sizes[places].sum() >= toxicity.NEIGHBOURS
+
+
+def test_writing_without_spaces_is_read_to_its_end():
+    examples = [(i, i % 2, {"vile": 4} if i % 2 else {"vile": 1}, 40) for i in range(60)]
+    model = toxicity.NearestExamples({"vile": 3.0}, examples, 0.0)
+    assert model.score("x" * 30 + "vilexxxx" * 4)[0] > 0.9 and model.score("x" * 50)[0] == 0
+
+
 def test_globs_match_regular_expressions():
     globs = ["*.com/**", "**/a*b", "*.x.org", "**" + "c" * 70 + "*", "**"]
     texts = [b".a.com/x/y", b".a/q.com/", b".z/a12b", b".z/a1/b", b".x.org", b".q/" + b"c" * 71, b"", b".com"]
