@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4, key: str
     entries = stage_table(prints.groupBy("fingerprint").agg(F.min(key).alias("first")).withColumn("node", F.col("fingerprint")), "entries")
     links = near_links(entries.where("first IS NOT NULL"), distance)
     grouped = stage_table(entries.join(connected_components(links), "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("component")), "groups")
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Staged, so that Spark can deal the entries of one large component to several tasks.
+    smallest = stage_table(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "smallest-keys")
     found = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(stage_table(found, "components"), "fingerprint", "left").select(key, "fingerprint", "component_id")
 
