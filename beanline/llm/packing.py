@@ -36,6 +36,7 @@ from beanline.session import stage_table
 
 BINS = 64
 SHORTEST_BIN = 8
+SLICE_CHARS = 500_000  # texts tokenised at once; each character takes some 80 bytes meanwhile
 PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary, part int, nth bigint"
 
 
@@ -51,7 +52,7 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_
         encoder, part = encoder_for(vocabulary), TaskContext.get().partitionId()
         seen, end = np.zeros(capacity + 1, np.int64), end_id.to_bytes(4, "little")
         for batch in batches:
-            for first, run in text_slices(batch.column(1).to_pylist()):
+            for first, run in text_slices((t.as_py() for t in batch.column(1)), SLICE_CHARS):
                 rows, columns = [], [[], [], [], [], []]
                 for i, ids in enumerate(encoder.encode(run)):
                     ids += end

@@ -6,7 +6,7 @@ import os
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ def per_worker(key: object, build: Callable[[], Any]) -> Any:
     return shared[key]
 
 
-def text_slices(texts: list[str | None], limit: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_slices(texts: Iterable[str | None], limit: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive runs of whole texts of about ``limit`` characters, with the index of the first; null is empty."""
     first, run, size = 0, [], 0
     for i, text in enumerate(texts):
