@@ -143,8 +143,8 @@ def test_prior_max_matches_a_running_loop(spark):
     from beanline.operators.arrival import prior_max
 
     vals = [(i, (i * 7919) % 1000, i) for i in range(3000)]
-    df = spark.createDataFrame(vals, "entry_id BIGINT, ts_ms BIGINT, arrived_at BIGINT")
-    got = {r.entry_id: r.p for r in prior_max(df, "ts_ms", ("arrived_at", "entry_id"), "p", partitions=6).collect()}
+    df = spark.createDataFrame(vals, "entry_id BIGINT, ts_ms BIGINT, second BIGINT").withColumn("arrived_at", F.timestamp_seconds("second"))
+    got = {r.entry_id: r.p for r in prior_max(df.repartition(6), "ts_ms", ("arrived_at", "entry_id"), "p").collect()}
     best = None
     for e, ts, _ in vals:
         assert got[e] == best
