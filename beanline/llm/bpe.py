@@ -145,7 +145,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.finder = PieceFinder(ranks)
-        self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # Merges one piece as it is; the public calls would split it by a pattern first, which takes a third more time.
+        self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
