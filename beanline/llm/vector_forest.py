@@ -2,8 +2,10 @@
 
 Each tree splits the space by the median along a random direction, again and again,
 until a leaf holds few vectors or only near ones. Vectors close to a split go to both
-sides. The trees are fitted on at most ``SAMPLE_ROWS`` vectors; every vector is then
-sent down every tree. Vectors meet in their common leaves, and each pair is compared
+sides. The trees are fitted on at most ``SAMPLE_ROWS`` vectors. Where the table is so
+large that the last leaves of the sample would still hold too many vectors, they are
+split on along directions that all leaves of a tree share, so leaves stay small at any
+size. Every vector is then sent down every tree. Vectors meet in their common leaves, and each pair is compared
 once, in the first leaf that both share, by the cosine in double precision.
 
 Equal vectors are one entry with a number of copies. A leaf with more than
@@ -20,6 +22,7 @@ with one component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,7 @@ from beanline.session import stage_table
 SAMPLE_ROWS = 20_000
 TREES = 10
 LEAF_ROWS = 400
+LEAST_SAMPLE = 8.0  # sample rows that a median needs
 LEAF_LIMIT = 2_000
 OVERLAP = 0.01
 
@@ -43,18 +47,25 @@ class Tree:
 
     def __init__(self, sample: np.ndarray, rows: int, near: float, seed: int) -> None:
         self.random, self.near = np.random.default_rng(seed), near
-        self.least = max(8.0, LEAF_ROWS * len(sample) / max(1, rows))
+        each = max(1, rows) / len(sample)
+        self.least = max(LEAST_SAMPLE, LEAF_ROWS / each)
         self.nodes: list[tuple[np.ndarray, float, int, int] | None] = []
+        finer = self.random.standard_normal((math.ceil(math.log2(max(1.0, LEAST_SAMPLE * each / LEAF_ROWS))), sample.shape[1]))
+        self.finer = finer / np.linalg.norm(finer, axis=1, keepdims=True)
+        self.middles: dict[int, np.ndarray] = {}  # of leaves that are split further
         self._split(sample)
 
     def _split(self, members: np.ndarray) -> int:
         at = len(self.nodes)
         self.nodes.append(None)
-        if len(members) <= self.least:
+        if len(members) <= self.least and not len(self.finer):
             return at
         centre = members.mean(axis=0)
         if (members @ centre).min() >= self.near * max(1e-12, float(np.linalg.norm(centre))):
             return at  # all are near each other: splitting would only part duplicates
+        if len(members) <= self.least:
+            self.middles[at] = np.median(members @ self.finer.T, axis=0)
+            return at
         direction = self.random.standard_normal(members.shape[1])
         direction /= np.linalg.norm(direction)
         along = members @ direction
@@ -64,6 +75,22 @@ class Tree:
             self.nodes[at] = (direction, middle, self._split(left), self._split(right))
         return at
 
+    @property
+    def size(self) -> int:
+        """Leaves are numbered below this."""
+        return len(self.nodes) << len(self.finer)
+
+    def _finer(self, at: int, members: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of one leaf and the parts of it that they reach."""
+        leaf = np.full(len(members), at << len(self.finer))
+        if at in self.middles:
+            along, of = vectors[members] @ self.finer.T - self.middles[at], np.arange(len(members))
+            for level in range(len(self.finer)):
+                low, high = along[of, level] < OVERLAP, along[of, level] >= -OVERLAP
+                of, leaf = np.concatenate([of[low], of[high]]), np.concatenate([leaf[low], leaf[high] | 1 << level])
+            members = members[of]
+        return members, leaf
+
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the leaves they reach; a row near a split reaches leaves on both sides."""
         rows, found, waiting = [], [], [(0, np.arange(len(vectors)))]
@@ -71,8 +98,8 @@ class Tree:
             at, members = waiting.pop()
             node = self.nodes[at]
             if node is None:
-                rows.append(members)
-                found.append(np.full(len(members), at))
+                for out, part in zip((rows, found), self._finer(at, members, vectors)):
+                    out.append(part)
             elif len(members):
                 direction, middle, left, right = node
                 along = vectors[members] @ direction - middle
@@ -115,16 +142,16 @@ def near_vectors(vectors: DataFrame, near: float = 0.95, key: str = "vec_id", ve
             for width in np.unique(widths).tolist():
                 part = batch.filter(pa.array(widths == width))
                 units, trees = _unit(part.column(0).to_pylist()), forests.get(width, [])
-                firsts = np.cumsum([0, *[len(t.nodes) for t in trees]]).tolist()
+                firsts = np.cumsum([0, *[t.size for t in trees]]).tolist()
                 found = [(r, leaf + first) for tree, first in zip(trees, firsts) for r, leaf in [tree.leaves(units)]]
                 found = found or [(np.arange(len(part)), np.zeros(len(part), np.int64))]
                 members, leaves = (np.concatenate([f[i] for f in found]) for i in (0, 1))
                 order = np.lexsort((leaves, members))
                 cuts = np.searchsorted(members[order], np.arange(len(part) + 1))
-                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(leaves[order], pa.int32()))
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(leaves[order], pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(list(units), pa.list_(pa.float64())), part.column(1), part.column(2), lists], ["unit", "node", "copies", "leaves"])
 
-    placed = stage_table(entries.select("raw", "node", "copies").mapInArrow(descend, "unit array<double>, node bigint, copies bigint, leaves array<int>"), "leaves")
+    placed = stage_table(entries.select("raw", "node", "copies").mapInArrow(descend, "unit array<double>, node bigint, copies bigint, leaves array<bigint>"), "leaves")
     members = placed.withColumn("width", F.size("unit")).withColumn("leaf", F.explode("leaves"))
     long = stage_table(members.groupBy("width", "leaf").count().where(F.col("count") > LEAF_LIMIT), "long-leaves")
     dealt = (members.join(long, ["width", "leaf"], "left").withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / LEAF_LIMIT).cast("int"))
@@ -137,8 +164,9 @@ def near_vectors(vectors: DataFrame, near: float = 0.95, key: str = "vec_id", ve
         own, node, copies = (table.column(c).to_numpy() for c in ("own", "node", "copies"))
         units = np.array(table.column("unit").to_pylist())
         listed = table.column("leaves").to_pylist()
-        shared = np.full((len(node), max(map(len, listed))), -1)
-        for i, leaves in enumerate(listed):
+        earlier = [[x for x in leaves if x < leaf] for leaves in listed]
+        shared = np.full((len(node), max(map(len, earlier))), -1)
+        for i, leaves in enumerate(earlier):
             shared[i, :len(leaves)] = leaves
         links, a, b = np.zeros(len(node), np.int64), [], []
         for at in range(0, len(node), 256):
@@ -146,10 +174,9 @@ def near_vectors(vectors: DataFrame, near: float = 0.95, key: str = "vec_id", ve
             i += at
             across = (i < j) & ((own[i] != own[j]) | (low == high))
             i, j = i[across], j[across]
-            earlier = np.zeros(len(i), bool)  # pairs that share an earlier leaf are compared there
-            for column in shared.T:
-                earlier |= (column[i] >= 0) & (column[i] < leaf) & (shared[j] == column[i][:, None]).any(axis=1)
-            i, j = i[~earlier], j[~earlier]
+            for column in shared.T:  # pairs that share an earlier leaf are compared there
+                apart = (column[i] < 0) | (shared[j] != column[i][:, None]).all(axis=1)
+                i, j = i[apart], j[apart]
             links += np.bincount(i, copies[j], len(node)).astype(np.int64) + np.bincount(j, copies[i], len(node)).astype(np.int64)
             group = joined_groups(len(node), i, j)  # the links of this stretch, reduced to those that join
             moved = np.flatnonzero(group != np.arange(len(group)))

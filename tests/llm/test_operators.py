@@ -189,6 +189,25 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(801, 805))
 
 
+def test_leaves_stay_small_beyond_the_sample():
+    """A sample of one vector in 400: the tree's own leaves would hold thousands."""
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((40_000, 32))
+    vectors[20_000:] = vectors[:20_000] + random.standard_normal((20_000, 32)) * 0.15
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = np.flatnonzero((vectors[:20_000] * vectors[20_000:]).sum(axis=1) >= 0.95)
+    met, sizes = np.zeros(20_000, bool), []
+    for seed in range(vector_forest.TREES):
+        tree = vector_forest.Tree(vectors[::400], len(vectors), 0.95, seed)
+        rows, leaves = tree.leaves(vectors)
+        assert leaves.max() < tree.size and len(np.unique(rows)) == len(vectors)
+        sizes += np.unique(leaves, return_counts=True)[1].tolist()
+        places = set(zip(rows.tolist(), leaves.tolist()))
+        met[[r for r, leaf in places if r < 20_000 and (r + 20_000, leaf) in places]] = True
+    assert np.mean(sizes) < 2 * vector_forest.LEAF_ROWS and max(sizes) < 10 * vector_forest.LEAF_ROWS
+    assert len(near) > 1000 and met[near].mean() >= 0.9
+
+
 def test_vectors_of_every_length_link(spark, monkeypatch):
     vectors = [[1.0, float(i)] for i in range(30)] + [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [3.0, -1.0, 0.0], [5.0], [7.0]]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
