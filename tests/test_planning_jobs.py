@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from beanline.operators.asof import as_of_join
 from beanline.plans import forecasts, reports, restatement, streams
+from beanline.plans.recommendations import TASK_COUNTS, recommend_items
 from beanline.sources import catalog
 from beanline.streaming import compaction, frames
 from tests.compare import assert_same_rows, spark_rows
@@ -94,3 +96,23 @@ def test_busy_keys_are_split_by_hour(spark):
     assert {r.row: r.latest and r.latest.v for r in joined.collect()} == {1: None, 2: 6, 3: 6, 4: 7, 5: None, 6: 8}
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k" in plan and ", __hour" in plan
+
+
+def test_recommendations_agree_however_items_and_customers_are_dealt(spark):
+    # Made-up purchases: lists of different lengths over 40 items, item ids with gaps.
+    lists = {f"c{c:03d}": {7 * (c * k % 41) for k in range(1, 2 + c % 9)} for c in range(1, 121)}
+    together = Counter((i, j) for items in lists.values() for i in items for j in items if i != j)
+    expected = []
+    for customer, items in lists.items():
+        scores = Counter()
+        for (held, item), n in together.items():
+            if held in items and item not in items:
+                scores[item] += n
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:5]
+        expected += [(customer, rank, item, score) for rank, (item, score) in enumerate(best, 1)]
+    bought = spark.createDataFrame([(c, i) for c, items in lists.items() for i in items], "customer_id string, item_id int")
+    for counts in (TASK_COUNTS, 300):
+        found = recommend_items(bought, task_counts=counts)
+        # Scores are added up in place, not as one row for each item held and companion.
+        assert "inline" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
