@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions.numeric import cents
-from beanline.operators.dedupe import first_arrival
+from beanline.operators.dedupe import first_arrival, tasks_for
 from beanline.plans.silver import SILVER_ORDERS_SQL, orders_bronze_to_silver
 from beanline.plans.warehouse import ensure_database
 from beanline.sources import catalog
@@ -145,9 +145,12 @@ FROM customers c LEFT JOIN t USING (customer_id) LEFT JOIN s USING (customer_id)
 
 def menu_monthly_gold(spark: SparkSession, folder: str, table: str = "gold.menu_months") -> DataFrame:
     """Units sold, revenue, buyers and ratings of every menu item and UTC month, saved as a gold table."""
-    orders = first_arrival(read_table(spark, folder, "coffee_orders")).select(
+    entries = read_table(spark, folder, "coffee_orders")
+    # Both sides are dealt alike, so orders meet their baskets where they are.
+    tasks = tasks_for(entries)
+    orders = first_arrival(entries.repartition(tasks, "order_id")).select(
         "order_id", "customer_id", F.to_date(F.date_trunc("month", F.timestamp_millis("ts_ms"))).alias("month"))
-    lines = _customer_baskets(orders, read_table(spark, folder, "order_baskets")).select(
+    lines = _customer_baskets(orders, read_table(spark, folder, "order_baskets").repartition(tasks, "order_id")).select(
         "order_id", "customer_id", "month", F.explode("items").alias("item_id")).groupBy("order_id", "customer_id", "month", "item_id").agg(F.count(F.lit(1)).alias("units"))
     # One row per item, month and customer first, so that buyers need no second count of all lines.
     buyers = lines.groupBy("item_id", "month", "customer_id").agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("orders"))

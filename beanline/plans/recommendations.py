@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beanline.operators.dedupe import first_arrival
+from beanline.operators.dedupe import first_arrival, tasks_for
 from beanline.session import stage_table
 from beanline.sources.tables import read_table
 
@@ -91,8 +91,10 @@ def recommend_items(bought: DataFrame, most: int = 5, task_counts: int = TASK_CO
 
 def customer_item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five menu items for each customer whose purchases others share; a basket belongs to its order's first arrival."""
-    orders = first_arrival(read_table(spark, folder, "coffee_orders")).where("customer_id IS NOT NULL").select("order_id", "customer_id")
-    lines = read_table(spark, folder, "order_baskets").select("order_id", F.explode("items").alias("item_id"))
+    entries = read_table(spark, folder, "coffee_orders")
+    tasks = tasks_for(entries)
+    orders = first_arrival(entries.repartition(tasks, "order_id")).where("customer_id IS NOT NULL").select("order_id", "customer_id")
+    lines = read_table(spark, folder, "order_baskets").repartition(tasks, "order_id").select("order_id", F.explode("items").alias("item_id"))
     known = lines.join(read_table(spark, folder, "menu_items").select("item_id"), "item_id", "left_semi")
     return recommend_items(known.join(orders, "order_id").select("customer_id", "item_id").distinct())
 

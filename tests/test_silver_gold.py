@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beanline.functions.records import decode_value, encode_orders
-from beanline.plans import gold, silver
+from beanline.operators.dedupe import tasks_for
+from beanline.plans import gold, recommendations, silver
+from beanline.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_root, duck_for
 
@@ -59,3 +62,13 @@ def test_unreliable_orders_are_set_aside(spark, tmp_path):
         faults = {(r.channel, r.order_id): r.fault for r in spark.table("silver.orders_quarantine").collect()}
         assert faults == {("store", "b"): "no items", ("store", "c"): "impossible time", ("mobile", "c"): "impossible time",
                           ("store", "d"): "unknown store", ("store", "e"): "impossible price", ("store", "g"): "impossible price"}
+
+
+@pytest.mark.parametrize("plan, job, last", [(gold, "menu_monthly_gold", "_publish"), (recommendations, "customer_item_recommendations", "recommend_items")])
+def test_orders_and_baskets_are_dealt_by_table_size(spark, sf_dir, monkeypatch, plan, job, last):
+    entries = read_table(spark, sf_dir, "coffee_orders")
+    assert tasks_for(entries, 500) == -(-entries.count() // 500)
+    monkeypatch.setattr(plan, "tasks_for", lambda table: tasks_for(table, 500))
+    monkeypatch.setattr(plan, last, lambda df, *_: df)
+    shuffles = re.findall(r"Exchange hashpartitioning\(order_id#\d+, (\d+)\)", getattr(plan, job)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString())
+    assert shuffles == [str(tasks_for(entries, 500))] * 2
