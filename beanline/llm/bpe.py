@@ -1,16 +1,14 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Texts are cut into pieces without regular expressions. Every code point gets a
-class from a table; the classes drive a small automaton whose steps are functions
-from state to state. Composing functions is associative, so many stretches of text
-are composed side by side, their start states follow from the composed functions,
-and a second pass marks where pieces start. The pieces are
+Texts are cut into pieces without regular expressions: every code point gets a class
+from a table, and whether a piece starts at a character follows from the classes
+beside it. The pieces are
 
     's 't 're 've 'm 'll 'd  |  [space] letters  |  [space] numbers
     | [space] other symbols  |  white space before its last character  |  white space
 
-Each piece is merged once by the ranks and remembered; a text's ids are the
-remembered ids of its pieces, one after the other.
+The different pieces of a run of texts are merged by the ranks, each once and all in
+one call. A text's ids are those of its pieces, one after the other.
 
 Null texts count as empty and give no ids. Repeated rows are encoded each. Only the
 key and text columns are read, so other columns cannot clash.
@@ -20,7 +18,6 @@ from __future__ import annotations
 
 import base64
 import json
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,46 +29,6 @@ from pyspark.sql import functions as F
 from beanline.llm.runtime import per_worker, text_slices
 
 LETTER, NUMBER, OTHER, GAP, SPACE, END = range(6)
-# Symbols of the automaton: the classes above, with white space split by what follows it.
-S_LETTER, S_NUMBER, S_OTHER, S_SHORT, S_LONG, S_INNER, S_LAST_SPACE, S_LAST_GAP, S_END = range(9)
-START, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_GAP, AFTER_SPACE, ONE_LEFT, TWO_LEFT = range(8)
-REMEMBERED_PIECES = 350_000
-
-
-def _automaton() -> tuple[np.ndarray, np.ndarray]:
-    """Next state and "a piece starts here" for every state and symbol."""
-    step, starts = np.zeros((8, 9), np.uint8), np.ones((8, 9), bool)
-    step[:, S_LETTER], step[:, S_NUMBER], step[:, S_OTHER] = IN_LETTERS, IN_NUMBERS, IN_OTHERS
-    step[:, S_SHORT], step[:, S_LONG] = ONE_LEFT, TWO_LEFT
-    step[:, S_INNER], step[:, S_LAST_SPACE], step[:, S_LAST_GAP], step[:, S_END] = IN_GAP, AFTER_SPACE, START, START
-    for symbol, inside in ((S_LETTER, IN_LETTERS), (S_NUMBER, IN_NUMBERS), (S_OTHER, IN_OTHERS)):
-        starts[[inside, AFTER_SPACE], symbol] = False
-    for symbol in (S_SHORT, S_LONG):  # an apostrophe inside a run of symbols starts no contraction
-        step[[IN_OTHERS, AFTER_SPACE], symbol] = IN_OTHERS
-        starts[[IN_OTHERS, AFTER_SPACE], symbol] = False
-    starts[IN_GAP, S_INNER] = False
-    step[ONE_LEFT, S_LETTER], step[TWO_LEFT, S_LETTER] = START, ONE_LEFT
-    starts[[ONE_LEFT, TWO_LEFT], S_LETTER] = False
-    return step, starts
-
-
-def _compositions(step: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All functions that sequences of symbols can make: their values, each symbol's number, the composition table."""
-    functions = {tuple(range(8)): 0}
-    for symbol in range(step.shape[1]):
-        functions.setdefault(tuple(int(x) for x in step[:, symbol]), len(functions))
-    symbols = [functions[tuple(int(x) for x in step[:, s])] for s in range(step.shape[1])]
-    generators, queue = [list(functions)[s] for s in dict.fromkeys(symbols)], list(functions)
-    while queue:
-        first = queue.pop()
-        for then in generators:
-            made = tuple(then[x] for x in first)
-            if made not in functions:
-                functions[made] = len(functions)
-                queue.append(made)
-    known = list(functions)
-    table = np.array([[functions.get(tuple(b[x] for x in a), 0) for b in known] for a in known], np.uint16)
-    return np.array(known, np.uint8), np.array(symbols, np.uint16), table
 
 
 class PieceFinder:
@@ -84,83 +41,68 @@ class PieceFinder:
             only = tiktoken.Encoding("class", pat_str=members, mergeable_ranks=ranks, special_tokens={})
             self.classes[np.frombuffer(only.decode(only.encode_ordinary(every)).encode("utf-32-le"), np.uint32)] = kind
         self.classes[0x20] = SPACE
-        self.step, self.starts = _automaton()
-        self.functions, self.function_of, self.compose = _compositions(self.step)
 
-    def symbols(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def starts(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a piece starts at each code point; at ``ends`` stands one that parts two texts."""
         classes = self.classes[points]
         classes[ends] = END
-        after = np.append(classes[1:], END)
-        out = np.array([S_LETTER, S_NUMBER, S_OTHER, S_LAST_GAP, S_LAST_SPACE, S_END], np.uint8)[classes]
-        inner = ((classes == GAP) | (classes == SPACE)) & (after >= GAP)
-        out[inner] = S_INNER
+        before, after = np.append(np.uint8(END), classes[:-1]), np.append(classes[1:], np.uint8(END))
+        in_word = classes < GAP
+        starts = in_word & (classes != before) & (before != SPACE)
+        # White space starts a piece after anything else, and its last character does so before a word.
+        starts |= ~in_word & ((before < GAP) | (before == END) | (after < GAP) | (classes == END))
         marks = np.flatnonzero(points == 0x27)
-        if len(marks):
-            padded = np.append(points, [0, 0])
-            one, two = padded[marks + 1], padded[marks + 2]
-            out[marks[np.isin(one, [ord(c) for c in "stmd"])]] = S_SHORT
-            long = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]
-            out[marks[np.logical_or.reduce([(one == a) & (two == b) for a, b in long])]] = S_LONG
-        return out
-
-    def states_before(self, functions: np.ndarray) -> np.ndarray:
-        """State before each function of a sequence that starts in START."""
-        n = len(functions)
-        if n <= 256:
-            state, out = START, np.empty(n, np.uint8)
-            for i, f in enumerate(functions.tolist()):
-                out[i] = state
-                state = int(self.functions[f, state])
-            return out
-        width = 64
-        rows = -(-n // width)
-        grid = np.zeros(rows * width, np.uint16)
-        grid[:n] = functions
-        grid = np.ascontiguousarray(grid.reshape(rows, width).T)
-        table, count = self.compose.ravel(), len(self.compose)
-        whole = grid[0].astype(np.int64)
-        for column in grid[1:]:
-            whole = table[whole * count + column].astype(np.int64)
-        state = self.states_before(whole).astype(np.int64)
-        out, values = np.empty((width, rows), np.uint8), self.functions.ravel()
-        for i, column in enumerate(grid):
-            out[i] = state
-            state = values[column.astype(np.int64) * 8 + state].astype(np.int64)
-        return out.T.reshape(-1)[:n]
-
-    def pieces(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The pieces of all texts in order, and for each text the number of pieces up to its end."""
-        joined = "\0".join([*texts, ""])
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        marks = marks[(before[marks] != OTHER) & (before[marks] != SPACE)]  # elsewhere an apostrophe is one of other symbols
+        one, two = points[marks + 1], points[np.minimum(marks + 2, len(points) - 1)]
+        short = marks[np.isin(one, [ord(c) for c in "stmd"])]
+        long = marks[np.logical_or.reduce([(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")])]
+        starts[short + 1] = starts[long + 1] = False
+        starts[short + 2] = starts[long + 3] = True
+        return starts
+
+    def pieces(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The pieces of all texts in order, an empty one after each text, and for each text the number of pieces up to its end."""
+        points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-        symbols = self.symbols(points, ends)
-        cuts = np.flatnonzero(self.starts[self.states_before(self.function_of[symbols]), symbols])
-        places = cuts.tolist()
-        cut_texts = [joined[a:b] for a, b in zip(places, [*places[1:], len(joined)])]
-        return cut_texts, np.searchsorted(cuts, ends)
+        cuts = np.flatnonzero(self.starts(points, ends))
+        size = np.ones(len(points), np.uint8)
+        for least in (0x80, 0x800, 0x10000):
+            size += points >= least
+        size[ends] = 0
+        contents = "".join(texts).encode()
+        places = np.append((np.cumsum(size, dtype=np.int32) - size)[cuts], len(contents)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts), pa.py_buffer(places), pa.py_buffer(contents)), np.searchsorted(cuts, ends)
+
+
+def join_ids(parts: pa.StringArray, upto: np.ndarray, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> list[bytes]:
+    """Ids of texts from those of their parts, each different part encoded once; ``upto`` counts the parts up to a text's end."""
+    coded = parts.dictionary_encode()
+    _, places, contents = encode(coded.dictionary).take(coded.indices).buffers()
+    ids, bounds = memoryview(contents or b""), np.frombuffer(places, np.int32)[upto].tolist()
+    return [bytes(ids[a:b]) for a, b in zip([0, *bounds], bounds)]
 
 
 class Encoder:
-    """Byte-level BPE by ranks; remembers the ids of the pieces it has met."""
+    """Byte-level BPE by ranks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.finder = PieceFinder(ranks)
-        # Merges one piece as it is; the public calls would split it by a pattern first, which takes a third more time.
-        self.merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
-        self.known: dict[str, bytes] = {}
+        self.finder, self.gap = PieceFinder(ranks), ranks[b"\0"]
+        self.merges = tiktoken.Encoding("pieces", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def merge(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """Ids of each piece. Zero characters part the pieces in the call; if a piece holds one itself, each is merged alone."""
+        names = pieces.to_numpy(zero_copy_only=False).tolist()
+        joined = "\0".join([*names, ""])
+        if joined.count("\0") > len(names):
+            return pa.array([np.array(self.merges._encode_single_piece(n) if n else [], np.uint32).tobytes() for n in names], pa.binary())
+        ids = np.array(self.merges.encode_ordinary(joined), np.uint32)
+        gaps = np.flatnonzero(ids == self.gap)
+        places = np.append(0, 4 * (gaps - np.arange(len(gaps)))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(places), pa.py_buffer(ids[ids != self.gap])])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces, upto = self.finder.pieces(texts)
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = array("I", self.merge(piece)).tobytes()
-        ids, out, first = [self.known[p] for p in pieces], [], 0
-        for end in upto.tolist():
-            out.append(b"".join(ids[first:end]))
-            first = end + 1  # the piece that parts two texts
-        return out
+        return join_ids(*self.finder.pieces(texts), self.merge)
 
 
 def read_ranks(contents: bytes) -> dict[bytes, int]:

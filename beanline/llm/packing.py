@@ -36,7 +36,7 @@ from beanline.session import stage_table
 
 BINS = 64
 SHORTEST_BIN = 8
-SLICE_CHARS = 500_000  # texts tokenised at once; each character takes some 80 bytes meanwhile
+SLICE_CHARS = 500_000  # texts tokenised at once, which bounds the memory this takes
 PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary, part int, nth bigint"
 
 

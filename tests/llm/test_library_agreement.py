@@ -8,7 +8,7 @@ import hashlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from beanline.llm import id_files, packing, warc
+from beanline.llm import bpe, id_files, packing, warc
 from beanline.llm.runtime import arrow_uri, tokenizer_file
 
 TEXTS = [None, "", "  The cats' tails,\n\n\tÄÖ 漢字 é 12ab", "word " * 3000, "The cats", "x" * 5000, "naïve café — déjà vu " * 40]
@@ -28,6 +28,18 @@ def test_packed_ids_match_the_library(spark):
     assert got == {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
 
 
+def test_different_pieces_are_merged_once_in_one_call():
+    encoder, merged = bpe.Encoder(bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))), []
+    merge = encoder.merge
+    encoder.merge = lambda pieces: merged.append(pieces.to_pylist()) or merge(pieces)
+    texts = ["it's the cat's  cat", "", "''s 're\n've", "the cat é漢 1²3 ", " the cat"]
+    library = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json").decode())
+    for more in ([], ["a zero\0 character", "\0"]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts + more)]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts + more]
+    assert len(merged) == 2 and all(len(pieces) == len(set(pieces)) for pieces in merged)
+
+
 def test_filed_ids_match_the_library(spark):
     library = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
     rows = id_files.read_ids(*id_files.write_ids(_table(spark), tokenizer_file("word_bpe_49k.json"))).collect()
