@@ -22,19 +22,20 @@ without a key come first, with the smallest 64-bit number in place of the key.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from beanline.llm.bpe import PieceFinder, join_ids
 from beanline.llm.runtime import new_shared_file, open_shared_file, per_worker, reading_tasks, text_slices
 from beanline.session import stage_table, work_dir
 
@@ -45,8 +46,11 @@ NO_KEY = -(1 << 63)
 HEADER = "<5I"
 SHARE_BITS, COUNT_BITS = 12, 18  # of the split between the orders, and of order-0 frequencies
 U = np.uint64
-REMEMBERED_WORDS = 1_000_000
-LAST_LATIN = "\u024f"
+REMEMBERED_PIECES = 1_000_000
+WORD = re.compile(r"([^\t-\r ]+)")
+OTHER_CHARACTER = re.compile(r"[^\t-\r -~\xa1-\xac\xae-\u024f]")  # neither white space nor printable Latin
+OTHER_WORD = re.compile(r"(?<![^\t-\r ])([!-~\xa1-\xac\xae-\u024f]*+[^\t-\r -~\xa1-\xac\xae-\u024f][^\t-\r ]*)")
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class _Model:
@@ -192,57 +196,52 @@ def parse_block(data: bytes, symbols: int) -> tuple[np.ndarray, np.ndarray, np.n
     return parts[0], parts[1], ids
 
 
-def _piece_pattern(tokenizer: bytes) -> regex.Pattern | None:
-    """The pattern by which a lower-casing byte-level tokenizer splits words; nothing for other kinds."""
+def _lowers_and_splits(tokenizer: bytes) -> bool:
+    """Whether a byte-level tokenizer lower-cases texts and splits them by ``PIECES``."""
     made = json.loads(tokenizer)
     steps = (made.get("pre_tokenizer") or {}).get("pretokenizers", [])
     lowers = any(step["type"] == "Lowercase" for step in (made.get("normalizer") or {}).get("normalizers", []))
-    known_kind = lowers and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-    return regex.compile(steps[0]["pattern"]["Regex"]) if known_kind else None
+    return lowers and [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"].get("Regex") == PIECES
 
 
-def word_encoder(tokenizer: bytes) -> Callable[[str], bytes]:
+def word_encoder(tokenizer: bytes) -> Callable[[list[str]], list[bytes]]:
     """Encode texts word by word, for tokenizers that never join words; ids are little-endian 32-bit.
 
-    Printable Latin text needs no normalising but lower case, so such words go to the
-    tokenizer's merges piece by piece, and pieces are remembered like words.
+    Printable Latin text needs no normalising but lower case, so its different pieces go
+    straight to the tokenizer's merges. Words with other characters are encoded whole.
+    Both are remembered.
     """
 
-    def build() -> tuple[Tokenizer, regex.Pattern | None, dict[bytes, bytes]]:
+    def build() -> tuple[Tokenizer, PieceFinder | None, dict[str, bytes]]:
         made = Tokenizer.from_str(tokenizer.decode())
         made.encode_special_tokens = True
-        return made, _piece_pattern(tokenizer), {}
+        return made, PieceFinder({bytes([b]): b for b in range(256)}) if _lowers_and_splits(tokenizer) else None, {}
 
-    made, pattern, known = per_worker(("words", len(tokenizer), hash(tokenizer)), build)
+    made, finder, known = per_worker(("words", len(tokenizer), hash(tokenizer)), build)
     merges, to_bytes = made.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def learn(words: set[bytes]) -> None:
-        others = []
-        for word in words:
-            text = word.decode()
-            if pattern is None or max(text) > LAST_LATIN or not text.isprintable():
-                others.append(text)
-                continue
-            found = []
-            for piece in pattern.findall(text.lower()):
-                name = piece.encode()
-                if name not in known:
-                    ids = [token.id for token in merges.tokenize(piece if piece.isascii() else to_bytes.pre_tokenize_str(piece)[0][0])]
-                    known[name] = struct.pack(f"<{len(ids)}I", *ids)
-                found.append(known[name])
-            known[word] = b"".join(found)
-        for text, encoded in zip(others, made.encode_batch_fast(others, add_special_tokens=False)):
-            known[text.encode()] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
-
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        new = set(words).difference(known)
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(words)
-            learn(new)
-        return b"".join([known[word] for word in words])
+    def merge(piece: str) -> bytes:
+        parts = piece if piece.isnumeric() else [piece] if piece.strip() else []  # digits are taken one by one
+        ids = [token.id for part in parts for token in merges.tokenize(part if part.isascii() else to_bytes.pre_tokenize_str(part)[0][0])]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_pieces(pieces: pa.StringArray) -> pa.BinaryArray:
+        names = pieces.to_numpy(zero_copy_only=False).tolist()
+        known.update({name: merge(name) for name in names if name not in known})
+        return pa.array([known[name] for name in names], pa.binary())
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+        # Stretches of Latin text, with the other words between them.
+        split = [OTHER_WORD.split(t) if OTHER_CHARACTER.search(t) else [t] for t in texts] if finder else [WORD.split(t) for t in texts]
+        words = list({word for parts in split for word in parts[1::2]}.difference(known))
+        for word, found in zip(words, made.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        # Line ends in place of spaces, as the finder joins a space to the piece after it.
+        latin = [part.replace(" ", "\n").lower() for parts in split for part in parts[::2]]
+        coded = iter(join_ids(*finder.pieces(latin), encode_pieces) if finder else [b""] * len(latin))
+        return [b"".join([known[part] if i % 2 else next(coded) for i, part in enumerate(parts)]) for parts in split]
 
     return encode
 
@@ -272,11 +271,11 @@ def write_ids(docs: DataFrame, tokenizer: bytes, end_id: int = 2, key: str = "do
         for batch in batches:
             numbers = batch.column(0).to_pylist()
             for first, run in text_slices(batch.column(1).to_pylist()):
-                for i, text in enumerate(run, first):
+                for i, ids in enumerate(encode(run), first):
                     if out is None:
                         name, out = new_shared_file(folder, f"ids-{part:06d}", ".ids")
                     keys.append(NO_KEY if numbers[i] is None else numbers[i])
-                    texts.append(encode(text) + end)
+                    texts.append(ids + end)
                     held += len(texts[-1]) // 4
                     if held >= BLOCK_IDS:
                         yield close_block()

@@ -51,6 +51,14 @@ def test_filed_ids_match_the_library(spark):
     assert sorted((r.doc_id, r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == want
 
 
+def test_words_match_the_library_among_other_characters():
+    texts = ["It's  the\tCat's 12²½ tail", "", " 's don\u2019t stop\u2026 Stop, e\u0301t\u00e9 \u0130x", "漢字 and\x00 more\n\n", "\u00a0a\u00adb c"]
+    for contents in (tokenizer_file("word_bpe_49k.json"), tokenizer_file("word_bpe_49k.json").replace(b"[\\\\p{N}]", b"[\\\\p{N}]+")):
+        library = Tokenizer.from_str(contents.decode())
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in id_files.word_encoder(contents)(texts)]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_archived_digests_match_the_payloads(spark):
     pages = _table(spark).withColumnsRenamed({"doc_id": "page_id", "text": "html"}).selectExpr("*", "'http://a/' AS url")
     for r in warc.read_archives(*warc.write_archives(pages)).collect():
