@@ -45,6 +45,7 @@ LANES = 8192
 NO_KEY = -(1 << 63)
 HEADER = "<5I"
 SHARE_BITS, COUNT_BITS = 12, 18  # of the split between the orders, and of order-0 frequencies
+NEXT_LEVEL = np.array([0, 0, 1, 2, 1, 2, 3, 3])  # of trust: after a wrong prediction at levels 0 to 3, then after a right one
 U = np.uint64
 REMEMBERED_PIECES = 1_000_000
 WORD = re.compile(r"([^\t-\r ]+)")
@@ -75,25 +76,37 @@ class _Model:
         self.symbol_at = np.repeat(np.arange(self.symbols, dtype=np.int32), self.size)
 
     def predict(self) -> None:
-        """Predicted ids and the ends of the orders' shares of the range."""
+        """Predicted ids, and for each state the parts of the range that belong to order 2, order 1 and order 0."""
         self.pair = (self.before * 40503 + self.last * 30011) & 0xFFFF
-        self.two, self.one = self.after_two[self.pair], self.after_one[self.last]
-        self.state = self.trust_two[self.pair] * 4 + self.trust_one[self.last]
+        self.two, self.one = self.after_two.take(self.pair), self.after_one.take(self.last)
+        self.level_two, self.level_one = self.trust_two.take(self.pair), self.trust_one.take(self.last)
+        self.state = self.level_two * 12 + self.level_one * 3
         tally = self.tally.reshape(16, 3)
-        scale = (1 << SHARE_BITS) - 3
-        shares = 1 + tally * scale // tally.sum(axis=1, keepdims=True)
-        self.to_two, self.to_one = shares[self.state, 0], shares[self.state, 0] + shares[self.state, 1]
-        self.rest = (1 << SHARE_BITS) - self.to_one
+        shares = 1 + tally * ((1 << SHARE_BITS) - 3) // tally.sum(axis=1, keepdims=True)
+        to_two, to_one = shares[:, 0], shares[:, 0] + shares[:, 1]
+        none = np.zeros(16, np.int64)
+        self.part_start = np.stack([none, to_two << COUNT_BITS, to_one << COUNT_BITS], axis=1).reshape(-1)
+        self.part_size = np.stack([to_two << COUNT_BITS, (to_one - to_two) << COUNT_BITS, none], axis=1).reshape(-1)
+        self.part_scale = np.stack([none, none, (1 << SHARE_BITS) - to_one], axis=1).reshape(-1)  # of order-0 frequencies
+
+    def places(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the ids' places in the range."""
+        self.by_two, self.by_one = ids == self.two, ids == self.one
+        self.part = self.state + np.where(self.by_two, 0, 2 - self.by_one)
+        scale = self.part_scale[self.part]
+        return self.part_start[self.part] + scale * self.start.take(ids), self.part_size[self.part] + scale * self.size.take(ids)
 
     def learn(self, ids: np.ndarray) -> None:
-        by_two, by_one = ids == self.two, ids == self.one
-        outcome = np.where(by_two, 0, np.where(by_one, 1, 2))
-        self.tally += np.bincount(self.state * 3 + outcome, minlength=48)
-        for table, trust, place, right in ((self.after_two, self.trust_two, self.pair, by_two), (self.after_one, self.trust_one, self.last, by_one)):
-            level = trust[place]
-            lost = ~right & (level == 0)
+        """Take in the ids that ``places`` was last asked for."""
+        self.tally += np.bincount(self.part, minlength=48)
+        for table, trust, place, level, right in (
+            (self.after_two, self.trust_two, self.pair, self.level_two, self.by_two),
+            (self.after_one, self.trust_one, self.last, self.level_one, self.by_one),
+        ):
+            moved = level + right * 4
+            lost = np.flatnonzero(moved == 0)
             table[place[lost]] = ids[lost]
-            trust[place] = np.where(right, np.minimum(level + 1, 3), np.maximum(level - 1, 0))
+            trust[place] = NEXT_LEVEL[moved]
         self.waiting.append(ids)
         self.before, self.last = self.last, ids
         self.steps += 1
@@ -112,35 +125,30 @@ def compress(ids: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     lanes, steps = _grid(len(ids))
     grid = np.zeros(lanes * steps, np.int64)
     grid[:len(ids)] = ids
-    model, every = _Model(lanes, symbols), np.arange(lanes)
-    low, width = np.zeros(lanes, U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, U)
-    words, filled = np.zeros((2 * steps + 8, lanes), np.int64), np.zeros(lanes, np.int64)
+    model, low, width = _Model(lanes, symbols), np.zeros(lanes, U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, U)
+    words, free = np.zeros((2 * steps + 8) * lanes, U), np.arange(lanes)  # a row holds a word of each lane
     for column in np.ascontiguousarray(grid.reshape(lanes, steps).T):
         model.predict()
-        by_two, by_one = column == model.two, column == model.one
-        start = np.where(by_two, 0, np.where(by_one, model.to_two << COUNT_BITS, (model.to_one << COUNT_BITS) + model.rest * model.start[column]))
-        size = np.where(by_two, model.to_two << COUNT_BITS, np.where(by_one, (model.to_one - model.to_two) << COUNT_BITS, model.rest * model.size[column]))
+        start, size = model.places(column)
         unit = width >> U(SHARE_BITS + COUNT_BITS)
         moved = low + unit * start.astype(U)
         over = np.flatnonzero(moved < low)  # carries wait in the last word written
-        words[filled[over] - 1, over] += 1
+        words[free[over] - lanes] += U(1)
         low, width = moved, unit * size.astype(U)
-        short = every[width < U(1 << 48)]
-        while len(short):
-            words[filled[short], short] = (low[short] >> U(48)).astype(np.int64)
-            filled[short] += 1
-            low[short] <<= U(16)
-            width[short] <<= U(16)
-            short = short[width[short] < U(1 << 48)]
+        while (short := width < U(1 << 48)).any():
+            words[free] = low >> U(48)  # lanes that are not short write over it later
+            free += short * lanes
+            low <<= short * U(16)
+            width <<= short * U(16)
         model.learn(column)
     for shift in (48, 32, 16, 0):
-        words[filled, every] = (low >> U(shift) & U(0xFFFF)).astype(np.int64)
-        filled += 1
+        words[free] = low >> U(shift) & U(0xFFFF)
+        free += lanes
+    words, filled = words.reshape(-1, lanes), free // lanes
     for row in range(len(words) - 1, 0, -1):
-        words[row - 1] += words[row] >> 16
-    words &= 0xFFFF
+        words[row - 1] += words[row] >> U(16)
     inside = np.arange(len(words))[None] < filled[:, None]
-    return filled.astype("<u4"), words.T[inside].astype("<u2")
+    return filled.astype("<u4"), (words & U(0xFFFF)).astype("<u2").T[inside]
 
 
 def expand(count: int, filled: np.ndarray, packed: np.ndarray, symbols: int) -> np.ndarray:
@@ -152,24 +160,22 @@ def expand(count: int, filled: np.ndarray, packed: np.ndarray, symbols: int) ->
     for _ in range(4):
         code = code << U(16) | stream[at]
         at += 1
-    out, every = np.empty((steps, lanes), np.int64), np.arange(lanes)
+    out = np.empty((steps, lanes), np.int64)
     for step in range(steps):
         model.predict()
         unit = width >> U(SHARE_BITS + COUNT_BITS)
         value = (code // unit).astype(np.int64)
-        to_two, to_one = model.to_two << COUNT_BITS, model.to_one << COUNT_BITS
-        by_two, by_one = value < to_two, value < to_one
-        place = np.minimum(np.maximum(value - to_one, 0) // model.rest, len(model.symbol_at) - 1)
-        ids = np.where(by_two, model.two, np.where(by_one, model.one, model.symbol_at[place]))
-        start = np.where(by_two, 0, np.where(by_one, to_two, to_one + model.rest * model.start[ids]))
-        size = np.where(by_two, to_two, np.where(by_one, to_one - to_two, model.rest * model.size[ids]))
+        to_two, to_one = model.part_start[model.state + 1], model.part_start[model.state + 2]
+        # Both numbers are below 2**31, so the quotient of doubles rounds down to the right integer.
+        place = (np.maximum(value - to_one, 0) / model.part_scale[model.state + 2]).astype(np.int64)
+        by_count = model.symbol_at[np.minimum(place, len(model.symbol_at) - 1)]
+        ids = np.where(value < to_two, model.two, np.where(value < to_one, model.one, by_count))
+        start, size = model.places(ids)
         code, width = code - unit * start.astype(U), unit * size.astype(U)
-        short = every[width < U(1 << 48)]
-        while len(short):
-            code[short] = code[short] << U(16) | stream[at[short]]
-            at[short] += 1
-            width[short] <<= U(16)
-            short = short[width[short] < U(1 << 48)]
+        while (short := width < U(1 << 48)).any():
+            code = np.where(short, code << U(16) | stream[at], code)
+            at += short
+            width <<= short * U(16)
         model.learn(ids)
         out[step] = ids
     return out.T.reshape(-1)[:count]
@@ -204,6 +210,25 @@ def _lowers_and_splits(tokenizer: bytes) -> bool:
     return lowers and [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"].get("Regex") == PIECES
 
 
+class _Known(dict):
+    """Ids of pieces and words; those of a piece are merged when they are first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.merge, self.to_bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece.strip():
+            ids = b""
+        elif len(piece) > 1 and piece.isnumeric():  # digits are taken one by one
+            ids = b"".join([self[digit] for digit in piece])
+        else:
+            tokens = self.merge(piece if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0])
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self[piece] = ids
+        return ids
+
+
 def word_encoder(tokenizer: bytes) -> Callable[[list[str]], list[bytes]]:
     """Encode texts word by word, for tokenizers that never join words; ids are little-endian 32-bit.
 
@@ -212,30 +237,22 @@ def word_encoder(tokenizer: bytes) -> Callable[[list[str]], list[bytes]]:
     Both are remembered.
     """
 
-    def build() -> tuple[Tokenizer, PieceFinder | None, dict[str, bytes]]:
+    def build() -> tuple[Tokenizer, PieceFinder | None, _Known]:
         made = Tokenizer.from_str(tokenizer.decode())
         made.encode_special_tokens = True
-        return made, PieceFinder({bytes([b]): b for b in range(256)}) if _lowers_and_splits(tokenizer) else None, {}
+        return made, PieceFinder({bytes([b]): b for b in range(256)}) if _lowers_and_splits(tokenizer) else None, _Known(made)
 
     made, finder, known = per_worker(("words", len(tokenizer), hash(tokenizer)), build)
-    merges, to_bytes = made.model, ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def merge(piece: str) -> bytes:
-        parts = piece if piece.isnumeric() else [piece] if piece.strip() else []  # digits are taken one by one
-        ids = [token.id for part in parts for token in merges.tokenize(part if part.isascii() else to_bytes.pre_tokenize_str(part)[0][0])]
-        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_pieces(pieces: pa.StringArray) -> pa.BinaryArray:
-        names = pieces.to_numpy(zero_copy_only=False).tolist()
-        known.update({name: merge(name) for name in names if name not in known})
-        return pa.array([known[name] for name in names], pa.binary())
+        return pa.array(list(map(known.__getitem__, pieces.to_numpy(zero_copy_only=False))), pa.binary())
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED_PIECES:
             known.clear()
         # Stretches of Latin text, with the other words between them.
         split = [OTHER_WORD.split(t) if OTHER_CHARACTER.search(t) else [t] for t in texts] if finder else [WORD.split(t) for t in texts]
-        words = list({word for parts in split for word in parts[1::2]}.difference(known))
+        words = [word for word in {word for parts in split for word in parts[1::2]} if word not in known]
         for word, found in zip(words, made.encode_batch_fast(words, add_special_tokens=False)):
             known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         # Line ends in place of spaces, as the finder joins a space to the piece after it.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -175,6 +176,19 @@ def test_damaged_id_block_is_refused():
         id_files.parse_block(bytes(block), 1000)
 
 
+def test_numbers_reuse_the_ids_of_their_digits():
+    asked = []
+
+    def merge(piece):
+        asked.append(piece)
+        return [SimpleNamespace(id=int(piece))]
+
+    known = id_files._Known(SimpleNamespace(model=SimpleNamespace(tokenize=merge)))
+    numbers = [str(n) for n in range(300)]
+    assert b"".join(known[n] for n in numbers) == np.array([int(d) for d in "".join(numbers)], "<u4").tobytes()
+    assert sorted(asked) == list("0123456789")
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.standard_normal((40, 16))
